@@ -15,6 +15,7 @@ either complete or invisible.  Loading checks that the parts belong together.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -45,10 +46,22 @@ def training_ratings(encoded: DataFrame, *, rating: str = "count") -> DataFrame:
     )
 
 
+RATINGS_PER_BLOCK = 200_000
+
+
+def auto_blocks(spark: SparkSession, n_ratings: int) -> int:
+    """ALS blocks: one per ``RATINGS_PER_BLOCK`` ratings, at most the cluster's parallelism.
+
+    Small inputs then avoid a shuffle per iteration over mostly empty blocks;
+    large ones use every core.
+    """
+    return int(max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_ratings / RATINGS_PER_BLOCK))))
+
+
 def fit_als(ratings: DataFrame, params: AlsParams, *, blocks: int | None = None) -> ALSModel:
     """Fit implicit ALS on ``(user, item, rating)`` rows."""
     spark = ratings.sparkSession
-    blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
+    blocks = blocks or auto_blocks(spark, ratings.count())
     als = ALS(
         userCol="user",
         itemCol="item",
@@ -75,13 +88,13 @@ class TrainedModel:
 
     def user_factors(self, key: str = "user_id") -> DataFrame:
         """``(key, idx, features)`` with the original user ids."""
-        d = self.index.users.select(F.col("label").alias(key), F.col("idx").alias("id"))
-        return self.model.userFactors.join(d, "id").select(key, F.col("id").alias("idx"), "features")
+        f = self.model.userFactors.select(F.col("id").alias("idx"), "features")
+        return f.join(self.index.users.select(F.col("label").alias(key), "idx"), "idx").select(key, "idx", "features")
 
     def item_factors(self, key: str = "track_id") -> DataFrame:
         """``(key, idx, features)`` with the original track ids."""
-        d = self.index.items.select(F.col("label").alias(key), F.col("idx").alias("id"))
-        return self.model.itemFactors.join(d, "id").select(key, F.col("id").alias("idx"), "features")
+        f = self.model.itemFactors.select(F.col("id").alias("idx"), "features")
+        return f.join(self.index.items.select(F.col("label").alias(key), "idx"), "idx").select(key, "idx", "features")
 
     def factor_table(self) -> DataFrame:
         """``(side, id, idx, features)`` for every id that has a factor."""
@@ -90,11 +103,17 @@ class TrainedModel:
         return users.unionByName(items)
 
 
-def train(plays: DataFrame, params: AlsParams = AlsParams(), *, index: IdIndex | None = None) -> TrainedModel:
-    """Fit dictionaries on all of ``plays`` (unless given) and train on rows with a count."""
+def train(
+    plays: DataFrame, params: AlsParams = AlsParams(), *, index: IdIndex | None = None, rating: str = "count"
+) -> TrainedModel:
+    """Fit dictionaries on all of ``plays`` (unless given) and train on rows with a rating.
+
+    The summed ratings are checkpointed before fitting, which fixes their
+    partitioning (and so the factors) and cuts the lineage ALS iterates over.
+    """
     index = index or fit_index(plays)
-    encoded = apply_id_index(plays.where(F.col("count").isNotNull()), index)
-    ratings = training_ratings(encoded)
+    encoded = apply_id_index(plays.where(F.col(rating).isNotNull()), index)
+    ratings = training_ratings(encoded, rating=rating).checkpoint(eager=True)
     return TrainedModel(fit_als(ratings, params), index, params)
 
 
