@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.numbering import number_rows
+from encore.operators.numbering import TooManyRows, number_rows
 
 MAX_INDEX = 2**31 - 1  # ALS ids are 32-bit integers
 
@@ -35,10 +35,10 @@ def fit_id_index(plays: DataFrame, column: str) -> DataFrame:
         .groupBy(F.col(column).alias("label"))
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    numbered = number_rows(counts, [F.desc("freq"), F.asc("label")], name="_idx")
-    top = numbered.agg(F.max("_idx")).first()[0]
-    if top is not None and top > MAX_INDEX:
-        raise DictionaryTooLarge(f"{column}: {top + 1} distinct ids exceed the 32-bit id range of ALS")
+    try:
+        numbered = number_rows(counts, [F.desc("freq"), F.asc("label")], name="_idx", max_value=MAX_INDEX)
+    except TooManyRows as exc:
+        raise DictionaryTooLarge(f"{column}: distinct ids exceed the 32-bit id range of ALS ({exc})") from exc
     return numbered.select("label", F.col("_idx").cast("int").alias("idx"), "freq")
 
 

@@ -108,12 +108,19 @@ def train(
 ) -> TrainedModel:
     """Fit dictionaries on all of ``plays`` (unless given) and train on rows with a rating.
 
-    The summed ratings are checkpointed before fitting, which fixes their
-    partitioning (and so the factors) and cuts the lineage ALS iterates over.
+    Rows are summed per raw (user_id, track_id) pair before they are encoded,
+    so an account that logs one row per play shrinks to its distinct pairs
+    (partially, inside each task) before any join shuffles it.  The ratings
+    are checkpointed before fitting, which fixes their partitioning (and so
+    the factors) and cuts the lineage ALS iterates over.
     """
     index = index or fit_index(plays)
-    encoded = apply_id_index(plays.where(F.col(rating).isNotNull()), index)
-    ratings = training_ratings(encoded, rating=rating).checkpoint(eager=True)
+    pairs = (
+        plays.where(F.col(rating).isNotNull() & F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
+        .groupBy("user_id", "track_id")
+        .agg(F.sum(rating).cast("double").alias("rating"))
+    )
+    ratings = apply_id_index(pairs, index).select("user", "item", "rating").checkpoint(eager=True)
     return TrainedModel(fit_als(ratings, params), index, params)
 
 

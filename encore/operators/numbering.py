@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "idx", start: int = 0) -> DataFrame:
+class TooManyRows(ValueError):
+    pass
+
+
+def number_rows(
+    df: DataFrame, order: list[Column], name: str = "idx", start: int = 0, max_value: int | None = None
+) -> DataFrame:
     """``df`` plus a bigint column ``name`` = start, start+1, ... in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the
-    numbering to be deterministic.
+    numbering to be deterministic.  Raises :class:`TooManyRows` when a number
+    would exceed ``max_value``.
     """
     spark = df.sparkSession
     ordered = df.orderBy(*order).checkpoint(eager=True)
@@ -29,6 +36,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "idx", start: in
     for pid, n in sizes:
         offsets.append((pid, total))
         total += n
+    if max_value is not None and total - 1 > max_value:
+        raise TooManyRows(f"{total - start} rows need numbers beyond {max_value}")
     offset_table = spark.createDataFrame(
         offsets or [(0, start)],
         T.StructType([T.StructField("_pid", T.IntegerType()), T.StructField("_offset", T.LongType())]),

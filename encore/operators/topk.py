@@ -19,6 +19,7 @@ first.  The query side is never shuffled or gathered.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -133,9 +134,40 @@ def _collect_block(items: DataFrame, item_key: str):
     return ids, y, (y * y).sum(axis=1)
 
 
+@dataclass
+class ItemBlocks:
+    """An item factor table split into broadcast blocks, reusable across top-k calls."""
+
+    item_key: str
+    key_type: T.DataType
+    broadcasts: list
+
+
+def prepare_items(items: DataFrame, item_key: str = "track_id", max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES) -> ItemBlocks:
+    """Split ``items`` into blocks of at most ``max_block_bytes`` and broadcast each once.
+
+    The size check uses the item count and factor length, so the number of
+    blocks grows with the catalogue instead of any block outgrowing memory.
+    """
+    spark = items.sparkSession
+    # Sizing and collecting read the item table several times; materialise it once.
+    items = items.select(item_key, "features").checkpoint(eager=True)
+    rank_sample = items.select(F.size("features").alias("r")).where(F.col("r").isNotNull()).limit(1).collect()
+    rank = rank_sample[0]["r"] if rank_sample else 1
+    n_items = items.count()
+    key_type = dict((f.name, f.dataType) for f in items.schema.fields)[item_key]
+    bytes_per_item = 8 * rank + 8 + (48 if isinstance(key_type, T.StringType) else 8)
+    n_blocks = max(1, math.ceil(n_items * bytes_per_item / max_block_bytes))
+    broadcasts = []
+    for b in range(n_blocks):
+        block = items if n_blocks == 1 else items.where(F.pmod(F.hash(F.col(item_key)), F.lit(n_blocks)) == b)
+        broadcasts.append(spark.sparkContext.broadcast(_collect_block(block, item_key)))
+    return ItemBlocks(item_key, key_type, broadcasts)
+
+
 def top_k(
     queries: DataFrame,
-    items: DataFrame,
+    items: DataFrame | ItemBlocks,
     k: int,
     *,
     query_key: str = "user_id",
@@ -148,40 +180,35 @@ def top_k(
     """Best ``k`` items per query: ``(query_key, position, item_key, score)``.
 
     ``queries`` and ``items`` hold one row per key with a numeric ``features``
-    array of one common length.  ``metric='dot'`` ranks by inner product;
+    array of one common length (``items`` may also be prepared once with
+    :func:`prepare_items`).  ``metric='dot'`` ranks by inner product;
     ``metric='cosine'`` by cosine similarity, comparing exactly when factors
     are small multiples of a power of two.  ``k_col`` names a per-query limit
     used instead of ``k``.  ``exclude_self`` drops the item whose key equals
     the query key.  Items with a zero vector never appear under cosine.
     """
-    spark = queries.sparkSession
-    rank_sample = items.select(F.size("features").alias("r")).where(F.col("r").isNotNull()).limit(1).collect()
-    rank = rank_sample[0]["r"] if rank_sample else 1
-    n_items = items.count()
-    key_type = dict((f.name, f.dataType) for f in items.schema.fields)[item_key]
+    blocks = items if isinstance(items, ItemBlocks) else prepare_items(items, item_key, max_block_bytes)
+    item_key = blocks.item_key
     q_type = dict((f.name, f.dataType) for f in queries.schema.fields)[query_key]
-    bytes_per_item = 8 * rank + 8 + (48 if isinstance(key_type, T.StringType) else 8)
-    n_blocks = max(1, math.ceil(n_items * bytes_per_item / max_block_bytes))
     schema = T.StructType(
         [
             T.StructField(query_key, q_type),
             T.StructField("position", T.IntegerType()),
-            T.StructField(item_key, key_type),
+            T.StructField(item_key, blocks.key_type),
             T.StructField("score", T.DoubleType()),
             T.StructField("_key", T.DoubleType()),
         ]
     )
     q_cols = [query_key, "features"] + ([k_col] if k_col else [])
     q = queries.select(*q_cols)
-    parts = []
-    for b in range(n_blocks):
-        block = items if n_blocks == 1 else items.where(F.pmod(F.hash(F.col(item_key)), F.lit(n_blocks)) == b)
-        bc = spark.sparkContext.broadcast(_collect_block(block, item_key))
-        parts.append(q.mapInPandas(_block_kernel(bc, k, metric, query_key, item_key, k_col, exclude_self), schema))
+    parts = [
+        q.mapInPandas(_block_kernel(bc, k, metric, query_key, item_key, k_col, exclude_self), schema)
+        for bc in blocks.broadcasts
+    ]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    if n_blocks > 1:
+    if len(parts) > 1:
         limit = F.col(k_col) if k_col else F.lit(k)
         w = Window.partitionBy(query_key).orderBy(F.desc("_key"), F.asc(item_key))
         ranked = result.withColumn("position", F.row_number().over(w))

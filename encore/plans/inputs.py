@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.factors import distinct_ids, stand_in_model
+from encore.session import work_path
 from encore.sources.plays import read_split
 
 
@@ -47,3 +49,8 @@ def query_users(users: DataFrame, user_factors: DataFrame, key: str = "user_id")
     """Factor rows of the distinct non-null users listed in ``users``."""
     wanted = users.where(F.col(key).isNotNull()).select(key).distinct()
     return user_factors.join(wanted, key, "left_semi")
+
+
+def default_bundle(spark: SparkSession, root: str) -> str:
+    """The model bundle kept for a folder of play tables, shared by the jobs that train and reuse it."""
+    return work_path(spark, "models", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12], "bundle")

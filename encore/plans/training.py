@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +12,11 @@ from encore.operators.metrics import mean_ranking_metrics, per_user_ranking_metr
 from encore.operators.sampling import downsample, sample_rows
 from encore.operators.topk import top_k
 from encore.operators.tuning import MAP_GRID, RMSE_GRID, param_grid, pick_best, run_search
-from encore.session import fresh_path, work_path
+from encore.session import fresh_path
 from encore.sources.plays import read_split
 from encore.sources.tables import VersionedTable
 from encore.plans.encoding import ground_truth
-from encore.plans.inputs import splits
-
-
-def default_bundle(spark: SparkSession, root: str) -> str:
-    """The model bundle kept for a folder of play tables, shared by the jobs that train and reuse it."""
-    return work_path(spark, "models", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12], "bundle")
+from encore.plans.inputs import default_bundle, splits
 
 
 def train_model(spark: SparkSession, root: str, params: als.AlsParams = als.AlsParams()) -> als.TrainedModel:
