@@ -50,9 +50,53 @@ class IdIndex:
     items: DataFrame
 
 
+def number_dictionaries(counts: DataFrame, user_col: str = "user_id", item_col: str = "track_id") -> IdIndex:
+    """Both dictionaries from ``(column, label, freq)`` counts with one distributed sort.
+
+    Labels are numbered globally in ``(column, freq desc, label)`` order and
+    each column's first number is then subtracted, so the two dictionaries
+    share one sort and one materialisation.
+    """
+    numbered = number_rows(counts, [F.asc("column"), F.desc("freq"), F.asc("label")], name="_g")
+    spans = {
+        r["column"]: (r["start"], r["n"])
+        for r in numbered.groupBy("column").agg(F.min("_g").alias("start"), F.count(F.lit(1)).alias("n")).collect()
+    }
+    for column, (_, n) in spans.items():
+        if n - 1 > MAX_INDEX:
+            raise DictionaryTooLarge(f"{column}: {n} distinct ids exceed the 32-bit id range of ALS")
+
+    def one(column: str) -> DataFrame:
+        start = spans.get(column, (0, 0))[0]
+        return numbered.where(F.col("column") == column).select(
+            "label", (F.col("_g") - F.lit(start)).cast("int").alias("idx"), "freq"
+        )
+
+    return IdIndex(one(user_col), one(item_col))
+
+
 def fit_index(plays: DataFrame, user_col: str = "user_id", item_col: str = "track_id") -> IdIndex:
-    """Both dictionaries, each fitted on all rows of ``plays``."""
-    return IdIndex(fit_id_index(plays, user_col), fit_id_index(plays, item_col))
+    """Both dictionaries, each fitted on all rows of ``plays`` (one scan, one sort)."""
+    stacked = plays.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(user_col).alias("column"), F.col(user_col).alias("label")),
+                F.struct(F.lit(item_col).alias("column"), F.col(item_col).alias("label")),
+            )
+        ).alias("e")
+    ).select("e.column", "e.label")
+    counts = stacked.where(F.col("label").isNotNull()).groupBy("column", "label").agg(F.count(F.lit(1)).alias("freq"))
+    return number_dictionaries(counts, user_col, item_col)
+
+
+def fit_index_from_pairs(pairs: DataFrame, user_col: str = "user_id", item_col: str = "track_id") -> IdIndex:
+    """Both dictionaries from per-pair row counts ``(user_col, item_col, n)`` (ids may be null)."""
+    users = pairs.where(F.col(user_col).isNotNull()).groupBy(F.col(user_col).alias("label")).agg(F.sum("n").alias("freq"))
+    items = pairs.where(F.col(item_col).isNotNull()).groupBy(F.col(item_col).alias("label")).agg(F.sum("n").alias("freq"))
+    counts = users.select(F.lit(user_col).alias("column"), "label", "freq").unionByName(
+        items.select(F.lit(item_col).alias("column"), "label", "freq")
+    )
+    return number_dictionaries(counts, user_col, item_col)
 
 
 def apply_id_index(

@@ -22,7 +22,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.indexing import IdIndex, apply_id_index, fit_index
+from encore.operators.indexing import IdIndex, apply_id_index, fit_index_from_pairs
 from encore.sources.tables import VersionedTable
 
 DEFAULT_SEED = 42
@@ -75,7 +75,7 @@ def fit_als(ratings: DataFrame, params: AlsParams, *, blocks: int | None = None)
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         coldStartStrategy="drop",
-        checkpointInterval=5,
+        checkpointInterval=10,
     )
     return als.fit(ratings)
 
@@ -108,19 +108,25 @@ def train(
 ) -> TrainedModel:
     """Fit dictionaries on all of ``plays`` (unless given) and train on rows with a rating.
 
-    Rows are summed per raw (user_id, track_id) pair before they are encoded,
-    so an account that logs one row per play shrinks to its distinct pairs
-    (partially, inside each task) before any join shuffles it.  The ratings
-    are checkpointed before fitting, which fixes their partitioning (and so
-    the factors) and cuts the lineage ALS iterates over.
+    One pass over the plays sums them per raw (user_id, track_id) pair --
+    partially inside each task, so an account that logs one row per play
+    shrinks to its distinct pairs before anything is shuffled.  The pair
+    table then yields both the dictionaries (row counts per id) and the
+    training ratings, which are checkpointed before fitting: that fixes their
+    partitioning (and so the factors) and cuts the lineage ALS iterates over.
     """
-    index = index or fit_index(plays)
     pairs = (
-        plays.where(F.col(rating).isNotNull() & F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
-        .groupBy("user_id", "track_id")
-        .agg(F.sum(rating).cast("double").alias("rating"))
+        plays.groupBy("user_id", "track_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(rating).cast("double").alias("rating"),
+            F.count(rating).alias("n_rated"),
+        )
+        .checkpoint(eager=True)
     )
-    ratings = apply_id_index(pairs, index).select("user", "item", "rating").checkpoint(eager=True)
+    index = index or fit_index_from_pairs(pairs)
+    rated = pairs.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & (F.col("n_rated") > 0))
+    ratings = apply_id_index(rated, index).select("user", "item", "rating").checkpoint(eager=True)
     return TrainedModel(fit_als(ratings, params), index, params)
 
 
