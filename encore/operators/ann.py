@@ -4,10 +4,14 @@ Items are clustered with MLlib k-means.  For a query u and a cluster with
 centre c and radius r (largest distance of a member from c), no member can
 score more than ``u.c + |u| r``.  Each query visits clusters in decreasing
 order of that bound until it has gathered ``budget`` candidates, and only
-those candidates are scored exactly.  Probing is a narrow per-partition step
-against the (small, size-bounded) table of cluster summaries; gathering the
-candidates is an equi-join on the cluster id, and the final cut is a window
-limited to ``k`` rows per query.
+those candidates are scored, exactly, then cut to ``k`` by score and item
+key.
+
+The index -- centres, radii and the items laid out cluster by cluster -- is
+broadcast in size-checked blocks like the exact search's item blocks, and
+``mapInPandas`` probes and scores a batch of queries at a time, so candidate
+pairs never become rows.  Every block sees the same probe decision; with
+several blocks the per-block lists are merged by a window limited to ``k``.
 
 ``budget = min(candidate_factor * k, max_share * N)``: a query never scores
 the whole catalogue, and when the catalogue is small compared with ``k`` it
@@ -26,33 +30,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.vectors import dot
+from encore.operators.topk import DEFAULT_MAX_BLOCK_BYTES, spread
 
 MAX_LISTS = 4096
 
 
-def _probe_kernel(bc, budget: int, query_key: str):
+def _probe(q: np.ndarray, centres: np.ndarray, radii: np.ndarray, sizes: np.ndarray, budget: int) -> np.ndarray:
+    """Boolean (queries x clusters) mask of the clusters each query visits."""
+    bounds = q @ centres.T + np.linalg.norm(q, axis=1)[:, None] * radii[None, :]
+    order = np.argsort(-bounds, axis=1, kind="stable")
+    before = np.cumsum(sizes[order], axis=1) - sizes[order]
+    take_sorted = before < budget
+    if centres.shape[0] > 1:
+        take_sorted[:, -1] = False  # a query never visits every cluster
+    mask = np.zeros_like(take_sorted)
+    np.put_along_axis(mask, order, take_sorted, axis=1)
+    return mask
+
+
+def _kernel(bc, k: int, budget: int, query_key: str, item_key: str):
     def run(batches):
-        centres, radii, sizes = bc.value
+        centres, radii, sizes, ids, key_rank, y, starts, ends = bc.value
         for pdf in batches:
             if pdf.empty:
                 continue
+            q_ids = pdf[query_key].to_numpy()
             q = np.stack(pdf["features"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-            bounds = q @ centres.T + np.linalg.norm(q, axis=1)[:, None] * radii[None, :]
-            order = np.argsort(-bounds, axis=1, kind="stable")
-            cum = np.cumsum(sizes[order], axis=1)
-            before = cum - sizes[order]
-            take = before < budget
-            if centres.shape[0] > 1:
-                take[:, -1] = False  # never visit every cluster
-            rows, cols = np.nonzero(take)
-            yield pd.DataFrame(
-                {query_key: pdf[query_key].to_numpy()[rows], "cluster": order[rows, cols].astype(np.int32)}
-            )
+            visit = _probe(q, centres, radii, sizes, budget)
+            scored_total = visit.astype(np.int64) @ sizes
+            out_q, out_pos, out_items, out_scores, out_scored = [], [], [], [], []
+            for r in range(len(pdf)):
+                clusters = np.nonzero(visit[r])[0]
+                ranges = [np.arange(starts[c], ends[c]) for c in clusters if ends[c] > starts[c]]
+                if not ranges:
+                    continue
+                cand = np.concatenate(ranges)
+                scores = y[cand] @ q[r]
+                order = np.lexsort((key_rank[cand], -scores))[:k]
+                n = len(order)
+                out_q.append(np.repeat(q_ids[r], n))
+                out_pos.append(np.arange(1, n + 1, dtype=np.int32))
+                out_items.append(ids[cand[order]])
+                out_scores.append(scores[order])
+                out_scored.append(np.repeat(scored_total[r], n))
+            if out_q:
+                yield pd.DataFrame(
+                    {
+                        query_key: np.concatenate(out_q),
+                        "position": np.concatenate(out_pos),
+                        item_key: np.concatenate(out_items),
+                        "score": np.concatenate(out_scores),
+                        "_scored": np.concatenate(out_scored),
+                    }
+                )
 
     return run
 
 
+def _block(assigned_pdf: pd.DataFrame, item_key: str, n_lists: int):
+    pdf = assigned_pdf.sort_values(["cluster", item_key], kind="stable").reset_index(drop=True)
+    ids = pdf[item_key].to_numpy()
+    key_rank = np.empty(len(ids), dtype=np.int64)
+    key_rank[np.argsort(ids, kind="stable")] = np.arange(len(ids))
+    y = np.stack(pdf["features"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy()) if len(pdf) else np.zeros((0, 1))
+    clusters = pdf["cluster"].to_numpy()
+    starts = np.searchsorted(clusters, np.arange(n_lists), side="left")
+    ends = np.searchsorted(clusters, np.arange(n_lists), side="right")
+    return ids, key_rank, y, starts, ends
+
+
 def approximate_top_k(
     queries: DataFrame,
     items: DataFrame,
@@ -64,21 +110,24 @@ def approximate_top_k(
     max_share: float = 0.95,
     n_lists: int | None = None,
     seed: int = 42,
+    max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
     """Approximate best ``k`` items per query by inner product.
 
     Returns ``(lists, scored)``: the lists ``(query_key, position, item_key,
     score)`` with exact scores, ordered by score then item key, and one row
-    per query with the number of pairs it scored (``scored``).
+    per query with the number of items it scored (``scored``).
     """
     spark = queries.sparkSession
-    n_items = items.count()
+    vec = items.select(item_key, "features", array_to_vector(F.col("features")).alias("_v")).checkpoint(eager=True)
+    n_items = vec.count()
+    rank = len(vec.select("features").first()["features"]) if n_items else 1
     n_lists = n_lists or int(min(MAX_LISTS, max(8, round(2 * math.sqrt(max(n_items, 1))))))
     n_lists = max(1, min(n_lists, n_items))
-    vec = items.select(item_key, "features", array_to_vector(F.col("features")).alias("_v"))
-    km = KMeans(k=n_lists, seed=seed, maxIter=20, featuresCol="_v", predictionCol="cluster").fit(vec)
+    km = KMeans(k=n_lists, seed=seed, maxIter=10, featuresCol="_v", predictionCol="cluster").fit(vec)
     centres = np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()])
-    assigned = km.transform(vec).select(item_key, "features", F.col("cluster").cast("int").alias("cluster"))
+    n_lists = len(centres)
+    assigned = km.transform(vec).select(item_key, "features", F.col("cluster").cast("int").alias("cluster")).checkpoint(eager=True)
     centre_table = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "cluster int, centre array<double>"
     )
@@ -92,28 +141,39 @@ def approximate_top_k(
         )
         .collect()
     )
-    radii = np.zeros(len(centres))
-    sizes = np.zeros(len(centres), dtype=np.int64)
+    radii = np.zeros(n_lists)
+    sizes = np.zeros(n_lists, dtype=np.int64)
     for r in stats:
         radii[r["cluster"]] = r["radius"]
         sizes[r["cluster"]] = r["size"]
     budget = int(max(1, min(math.ceil(candidate_factor * k), math.floor(max_share * n_items))))
-    bc = spark.sparkContext.broadcast((centres, radii, sizes))
+    key_type = dict((f.name, f.dataType) for f in items.schema.fields)[item_key]
+    bytes_per_item = 8 * rank + 24 + (48 if isinstance(key_type, T.StringType) else 8)
+    n_blocks = max(1, math.ceil(n_items * bytes_per_item / max_block_bytes))
     q_type = dict((f.name, f.dataType) for f in queries.schema.fields)[query_key]
-    probe_schema = T.StructType([T.StructField(query_key, q_type), T.StructField("cluster", T.IntegerType())])
-    probes = queries.select(query_key, "features").mapInPandas(_probe_kernel(bc, budget, query_key), probe_schema)
-    candidates = (
-        probes.join(assigned, "cluster")
-        .join(queries.select(query_key, F.col("features").alias("_q")), query_key)
-        .select(query_key, item_key, dot(F.col("_q"), F.col("features")).alias("score"))
-    )
-    w = Window.partitionBy(query_key).orderBy(F.desc("score"), F.asc(item_key))
-    lists = (
-        candidates.withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= k)
-        .select(query_key, F.col("position").cast("int"), item_key, "score")
-    )
-    scored = probes.join(F.broadcast(spark.createDataFrame([(i, int(s)) for i, s in enumerate(sizes)], "cluster int, size long")), "cluster").groupBy(query_key).agg(
-        F.sum("size").alias("scored")
+    schema = T.StructType(
+        [
+            T.StructField(query_key, q_type),
+            T.StructField("position", T.IntegerType()),
+            T.StructField(item_key, key_type),
+            T.StructField("score", T.DoubleType()),
+            T.StructField("_scored", T.LongType()),
+        ]
     )
+    q = spread(queries.select(query_key, "features"), budget)
+    parts = []
+    for b in range(n_blocks):
+        block = assigned if n_blocks == 1 else assigned.where(F.pmod(F.col("cluster"), F.lit(n_blocks)) == b)
+        ids, key_rank, y, starts, ends = _block(block.toPandas(), item_key, n_lists)
+        bc = spark.sparkContext.broadcast((centres, radii, sizes, ids, key_rank, y, starts, ends))
+        parts.append(q.mapInPandas(_kernel(bc, k, budget, query_key, item_key), schema))
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    if n_blocks > 1:
+        w = Window.partitionBy(query_key).orderBy(F.desc("score"), F.asc(item_key))
+        found = found.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    found = found.checkpoint(eager=True)
+    lists = found.select(query_key, F.col("position").cast("int"), item_key, "score")
+    scored = found.groupBy(query_key).agg(F.max("_scored").alias("scored"))
     return lists, scored

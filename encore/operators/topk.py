@@ -31,6 +31,9 @@ from pyspark.sql import types as T
 DEFAULT_MAX_BLOCK_BYTES = 256 * 1024 * 1024
 #: Entries of the score matrix computed at once by a task.
 _CHUNK_CELLS = 1 << 22
+#: User-item scores per task: the query table is spread over enough tasks
+#: that none scores more than this, whatever the rows' size in bytes.
+CELLS_PER_TASK = 1 << 30
 
 
 def select_top(keys: np.ndarray, k: np.ndarray) -> list[np.ndarray]:
@@ -141,6 +144,7 @@ class ItemBlocks:
     item_key: str
     key_type: T.DataType
     broadcasts: list
+    n_items: int
 
 
 def prepare_items(items: DataFrame, item_key: str = "track_id", max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES) -> ItemBlocks:
@@ -162,7 +166,22 @@ def prepare_items(items: DataFrame, item_key: str = "track_id", max_block_bytes:
     for b in range(n_blocks):
         block = items if n_blocks == 1 else items.where(F.pmod(F.hash(F.col(item_key)), F.lit(n_blocks)) == b)
         broadcasts.append(spark.sparkContext.broadcast(_collect_block(block, item_key)))
-    return ItemBlocks(item_key, key_type, broadcasts)
+    return ItemBlocks(item_key, key_type, broadcasts, n_items)
+
+
+def spread(queries: DataFrame, n_items: int) -> DataFrame:
+    """Repartition the query rows by the scoring work they carry, not by their bytes.
+
+    A query row is small but costs ``n_items`` scores, so size-based
+    partition coalescing would pack far too many into one task.
+    """
+    spark = queries.sparkSession
+    n_queries = queries.count()
+    work = n_queries * max(n_items, 1)
+    tasks = max(1, min(n_queries, math.ceil(work / CELLS_PER_TASK)))
+    if work >= CELLS_PER_TASK // 16:
+        tasks = max(tasks, min(n_queries, spark.sparkContext.defaultParallelism))
+    return queries.repartition(tasks)
 
 
 def top_k(
@@ -200,7 +219,7 @@ def top_k(
         ]
     )
     q_cols = [query_key, "features"] + ([k_col] if k_col else [])
-    q = queries.select(*q_cols)
+    q = spread(queries.select(*q_cols), blocks.n_items)
     parts = [
         q.mapInPandas(_block_kernel(bc, k, metric, query_key, item_key, k_col, exclude_self), schema)
         for bc in blocks.broadcasts

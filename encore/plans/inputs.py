@@ -28,9 +28,15 @@ class StandIn:
 
 
 def stand_in(spark: SparkSession, root: str) -> StandIn:
+    """Training plays and their stand-in factor tables.
+
+    The factor tables are materialised once: every job reads them several
+    times, and a filter on a factor must not be pushed below the distinct
+    into the scan, where it would hash every play row instead of every id.
+    """
     train = read_split(spark, root, "train")
     users, tracks = stand_in_model(train)
-    return StandIn(train, users, tracks)
+    return StandIn(train, users.checkpoint(eager=True), tracks.checkpoint(eager=True))
 
 
 def known_pairs(held_out: DataFrame, train: DataFrame) -> DataFrame:
