@@ -10,7 +10,7 @@ per partition reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,3 +46,30 @@ def number_rows(
     return tagged.join(F.broadcast(offset_table), "_pid").select(
         *df.columns, (F.col("_offset") + local_row).alias(name)
     )
+
+
+def running_total(df: DataFrame, order: list[Column], value: str, name: str = "before") -> DataFrame:
+    """``df`` plus ``name`` = sum of ``value`` over all rows before this one in ``order``.
+
+    Same scheme as :func:`number_rows`: a materialised range-partitioned sort,
+    a running sum inside each sorted partition, and per-partition offsets --
+    one total per partition reaches the driver.
+    """
+    spark = df.sparkSession
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    sums = sorted(
+        (r["_pid"], r["s"] or 0)
+        for r in tagged.groupBy("_pid").agg(F.sum(value).alias("s")).collect()
+    )
+    offsets, total = [], 0
+    for pid, s in sums:
+        offsets.append((pid, total))
+        total += s
+    offset_table = spark.createDataFrame(
+        offsets or [(0, 0)],
+        T.StructType([T.StructField("_pid", T.IntegerType()), T.StructField("_offset", T.LongType())]),
+    )
+    local = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum(value).over(local), F.lit(0))
+    return tagged.join(F.broadcast(offset_table), "_pid").select(*df.columns, (F.col("_offset") + within).alias(name))

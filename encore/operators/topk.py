@@ -13,7 +13,9 @@ product inside Arrow-batched pandas tasks:
 
 Ties are broken by item id ascending: items are laid out in id order and the
 selection keeps, among items tied with the k-th score, the ones that come
-first.  The query side is never shuffled or gathered.
+first.  The query rows are only spread over tasks by the scoring work they
+carry (a round-robin shuffle of the small query table); they are never
+gathered.
 """
 
 from __future__ import annotations
@@ -173,9 +175,11 @@ def spread(queries: DataFrame, n_items: int) -> DataFrame:
     """Repartition the query rows by the scoring work they carry, not by their bytes.
 
     A query row is small but costs ``n_items`` scores, so size-based
-    partition coalescing would pack far too many into one task.
+    partition coalescing would pack far too many into one task.  The query
+    table is materialised first, so counting it does not run its lineage twice.
     """
     spark = queries.sparkSession
+    queries = queries.checkpoint(eager=True)
     n_queries = queries.count()
     work = n_queries * max(n_items, 1)
     tasks = max(1, min(n_queries, math.ceil(work / CELLS_PER_TASK)))

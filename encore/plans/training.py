@@ -20,6 +20,7 @@ from encore.plans.inputs import default_bundle, splits
 
 
 def train_model(spark: SparkSession, root: str, params: als.AlsParams = als.AlsParams()) -> als.TrainedModel:
+    """Dictionaries and implicit ALS fitted on the training plays of ``root`` (not saved)."""
     return als.train(read_split(spark, root, "train"), params)
 
 
