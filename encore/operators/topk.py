@@ -239,3 +239,28 @@ def top_k(
             ranked = ranked.join(queries.select(query_key, k_col), query_key)
         result = ranked.where(F.col("position") <= limit)
     return result.select(query_key, F.col("position").cast("int"), item_key, "score")
+
+
+def explode_recommendations(recs: DataFrame, user_col: str = "user", recs_col: str = "recommendations") -> DataFrame:
+    """Rows ``(user_col, position, item, score)`` from MLlib's ``array<struct<item, rating>>`` lists.
+
+    Adapts ``ALSModel.recommendForUserSubset`` output to the list rows the
+    metrics and reports take; positions follow the array order.
+    """
+    return recs.select(user_col, F.posexplode(recs_col).alias("_p", "_r")).select(
+        user_col,
+        (F.col("_p") + 1).cast("int").alias("position"),
+        F.col("_r.item").alias("item"),
+        F.col("_r.rating").cast("double").alias("score"),
+    )
+
+
+def lists_as_arrays(lists: DataFrame, query_key: str = "user_id", item_key: str = "track_id") -> DataFrame:
+    """``(query_key, items)``: each list's item ids as one ordered array, for serving.
+
+    Each group holds at most ``k`` rows, so the array is bounded by the list length.
+    """
+    entry = F.struct(F.col("position").alias("p"), F.col(item_key).alias("i"))
+    return lists.groupBy(query_key).agg(F.array_sort(F.collect_list(entry)).alias("_l")).select(
+        query_key, F.transform("_l", lambda e: e["i"]).alias("items")
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,6 +220,12 @@ def tune_by_map(
     return trials.select("trial", "rank", "reg_param", "alpha", "metric", "value", "best")
 
 
+def _fold_rmse(fold, params: als.AlsParams) -> float | None:
+    fit_rows, held, blocks = fold
+    model = als.fit_als(fit_rows, params, blocks=blocks)
+    return rmse(model.transform(held), label="count").first()["rmse"]
+
+
 def cross_validate(
     spark: SparkSession,
     root: str,
@@ -247,10 +255,9 @@ def cross_validate(
         fold_data.append((fit_rows, held, als.auto_blocks(spark, fit_rows.count())))
 
     def evaluate(params: als.AlsParams) -> float | None:
-        values = []
-        for fit_rows, held, blocks in fold_data:
-            model = als.fit_als(fit_rows, params, blocks=blocks)
-            values.append(rmse(model.transform(held), label="count").first()["rmse"])
+        # The folds of one grid point are fitted concurrently as well.
+        with ThreadPoolExecutor(max_workers=folds) as pool:
+            values = list(pool.map(lambda fold: _fold_rmse(fold, params), fold_data))
         if any(v is None for v in values):
             return None
         return sum(values) / len(values)

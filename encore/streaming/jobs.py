@@ -76,27 +76,91 @@ def read_ingested(spark: SparkSession, out: str, part: str = "clean") -> DataFra
     return spark.read.parquet(*paths)
 
 
+class StreamGroup:
+    """Several streaming queries of one job, awaited and checked together."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def exception(self):
+        for q in self.queries:
+            if q.exception() is not None:
+                return q.exception()
+        return None
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
+#: Roll-up key, the column counted distinctly per key, and that count's name.
 ROLLUPS = {
-    "pair": None,
-    "user": ("user_id", "track_id", "tracks"),
-    "track": ("track_id", "user_id", "listeners"),
+    "pair": (PAIR, None, None),
+    "user": (["user_id"], "track_id", "tracks"),
+    "track": (["track_id"], "user_id", "listeners"),
 }
 
 
-def _pair_keys(rollup: str) -> Column:
-    if rollup == "pair":
-        return F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
-    key = ROLLUPS[rollup][0]
-    return F.col(key).isNotNull()
+def _changelog_sink(spark: SparkSession, path: str):
+    """foreachBatch handler appending a micro-batch's rows as one committed change set.
 
+    The rows get the batch id as ``_batch``; a replayed batch finds its own
+    commit and writes nothing.
+    """
+    log = VersionedTable(spark, path)
 
-def _roll(pairs: DataFrame, rollup: str) -> DataFrame:
-    key, other, distinct_name = ROLLUPS[rollup]
-    return pairs.groupBy(key).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("count").alias("plays"),
-        F.count(other).alias(distinct_name),
-    )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if log.has_version(batch_id):
+            return
+        folder = log.new_folder(batch_id)
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(log.folder_path(folder))
+        log.record(batch_id, folder, note="changes")
+
+    return handle
+
+
+def _read_changes(spark: SparkSession, path: str) -> DataFrame | None:
+    """The compacted base (if any) plus every change set committed after it."""
+    log = VersionedTable(spark, path)
+    base = VersionedTable(spark, f"{path}-base").latest()
+    after = -1 if base is None else int(base["note"])
+    folders = {}
+    for c in log.commits():
+        if c["version"] > after:
+            folders.setdefault(c["version"], c["folder"])
+    paths = [log.folder_path(f) for _, f in sorted(folders.items())]
+    if base is not None:
+        paths.insert(0, VersionedTable(spark, f"{path}-base").folder_path(base["folder"]))
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
+
+
+def compact_totals(spark: SparkSession, out: str, rollup: str = "pair") -> None:
+    """Fold the change logs of a totals stream into a new base, so reads stop growing with batches.
+
+    Safe while the stream runs: the base records the last batch it covers and
+    readers take only later change sets on top of it.
+    """
+    keys, other, distinct_name = ROLLUPS[rollup]
+    for part in ("totals", "distinct") if other is not None else ("totals",):
+        path = f"{out}/{part}"
+        last = VersionedTable(spark, path).latest()
+        changes = _read_changes(spark, path)
+        if last is None or changes is None:
+            continue
+        covered = changes.where(F.col("_batch") <= last["version"])
+        if part == "totals":
+            merged = covered.groupBy(*keys).agg(F.max_by(F.struct("count", "rows", "_batch"), "_batch").alias("t")).select(
+                *keys, "t.count", "t.rows", "t._batch"
+            )
+        else:
+            merged = covered.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("_batch").alias("_batch"))
+        VersionedTable(spark, f"{path}-base").commit(merged, note=str(last["version"]))
 
 
 def start_totals(
@@ -108,53 +172,70 @@ def start_totals(
     *,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Running totals per (user, track) pair, optionally rolled up per user or per track.
-
-    Spark's stateful aggregation keeps the pair totals (checkpointed) and
-    emits, per micro-batch, the current totals of the pairs it touched.  Those
-    are upserted into the keyed pair table; for a roll-up the totals of the
-    touched users (or tracks) are recomputed from that table -- which makes
-    distinct counts exact -- and upserted into the roll-up table.  Both tables
-    of a batch are committed together under the batch id.
+) -> StreamGroup:
+    """Running totals per (user, track) pair, per user or per track.
+
+    The running state lives in Spark's state store (checkpointed with the
+    query): a stateful aggregation keeps rows and plays per key and emits,
+    each micro-batch, the current totals of the keys it touched.  For
+    per-user and per-track totals a second query keeps the distinct
+    (user, track) pairs seen (streaming de-duplication, exact) and emits each
+    pair once, when it first appears; per batch it records how many new pairs
+    each key gained.  Both outputs are change logs: a micro-batch writes only
+    the keys it touched, never the whole table, and :func:`read_totals`
+    merges them into the keyed table (latest totals win, distinct counts add up).
     """
-    log = VersionedTable(spark, out)
-    stream = play_stream(spark, source, max_files_per_trigger).where(_pair_keys(rollup))
-    totals = stream.groupBy(*PAIR).agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("rows"))
-
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        if log.has_version(batch_id):
-            return
-        previous = log.latest(before=batch_id)
-        folder = log.new_folder(batch_id)
-        base = log.folder_path(folder)
-        updates = updates.select(*PAIR, "count", "rows").checkpoint(eager=True)
-        if previous is None:
-            pairs = updates
-        else:
-            old = spark.read.parquet(f"{log.folder_path(previous['folder'])}/pairs")
-            pairs = old.join(updates.select(*PAIR), PAIR, "left_anti").unionByName(updates)
-        pairs.write.mode("errorifexists").parquet(f"{base}/pairs")
-        if rollup != "pair":
-            key = ROLLUPS[rollup][0]
-            current = spark.read.parquet(f"{base}/pairs")
-            touched = updates.select(key).distinct()
-            fresh = _roll(current.join(touched, key, "left_semi"), rollup)
-            if previous is None:
-                rolled = fresh
-            else:
-                old_roll = spark.read.parquet(f"{log.folder_path(previous['folder'])}/rollup")
-                rolled = old_roll.join(touched, key, "left_anti").unionByName(fresh)
-            rolled.write.mode("errorifexists").parquet(f"{base}/rollup")
-        log.record(batch_id, folder, note=rollup)
-
-    return _start(totals, handle, checkpoint, available_now, output_mode="update")
+    keys, other, _ = ROLLUPS[rollup]
+    stream = play_stream(spark, source, max_files_per_trigger).where(
+        F.col(keys[0]).isNotNull() & (F.col(keys[1]).isNotNull() if len(keys) > 1 else F.lit(True))
+    )
+    totals = stream.groupBy(*keys).agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("rows"))
+    queries = [
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoint}/totals")
+        .foreachBatch(_changelog_sink(spark, f"{out}/totals"))
+    ]
+    if other is not None:
+        firsts = (
+            play_stream(spark, source, max_files_per_trigger)
+            .where(F.col(keys[0]).isNotNull() & F.col(other).isNotNull())
+            .select(*PAIR)
+            .dropDuplicates(PAIR)
+        )
+        sink = _changelog_sink(spark, f"{out}/distinct")
+
+        def count_new(batch: DataFrame, batch_id: int) -> None:
+            sink(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+        queries.append(
+            firsts.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/distinct").foreachBatch(count_new)
+        )
+    started = []
+    for writer in queries:
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        started.append(writer.start())
+    return StreamGroup(started)
 
 
 def read_totals(spark: SparkSession, out: str, rollup: str = "pair") -> DataFrame | None:
-    """The current keyed table of a totals stream (pairs, or the roll-up)."""
-    log = VersionedTable(spark, out)
-    last = log.latest()
-    if last is None:
+    """The current keyed table of a totals stream, merged from its change logs.
+
+    Pairs: ``(user_id, track_id, count, rows)``.  Users: ``(user_id, rows,
+    plays, tracks)``.  Tracks: ``(track_id, rows, plays, listeners)``.
+    """
+    keys, other, distinct_name = ROLLUPS[rollup]
+    changes = _read_changes(spark, f"{out}/totals")
+    if changes is None:
         return None
-    return spark.read.parquet(f"{log.folder_path(last['folder'])}/{'pairs' if rollup == 'pair' else 'rollup'}")
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct("count", "rows"), "_batch").alias("t"))
+    current = latest.select(*keys, F.col("t.count").alias("count"), F.col("t.rows").alias("rows"))
+    if other is None:
+        return current
+    current = current.withColumnRenamed("count", "plays")
+    distinct = _read_changes(spark, f"{out}/distinct")
+    if distinct is None:
+        return current.withColumn(distinct_name, F.lit(0).cast("long"))
+    counts = distinct.groupBy(*keys).agg(F.sum("n").alias(distinct_name))
+    return current.join(counts, keys, "left").select(
+        *keys, "rows", "plays", F.coalesce(F.col(distinct_name), F.lit(0)).cast("long").alias(distinct_name)
+    )

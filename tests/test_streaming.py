@@ -1,7 +1,7 @@
 from collections import Counter, defaultdict
 
 from encore.sources.plays import PLAY_SCHEMA
-from encore.streaming.jobs import read_ingested, read_totals, start_ingest, start_totals
+from encore.streaming.jobs import compact_totals, read_ingested, read_totals, start_ingest, start_totals
 
 # Made-up plays with nulls, repeated pairs, identical rows and bad counts.
 PARTS = [
@@ -73,3 +73,19 @@ def test_ingest_quarantines_each_invalid_row_once(spark, scratch):
     assert sum(clean.values()) + sum(bad.values()) == len(rows)
     assert clean[("a", 1, "x")] == 2
     assert bad == Counter({"null_user": 1, "null_count": 1, "bad_count": 2, "null_track": 1})
+
+
+def test_compaction_keeps_the_merged_tables(spark, scratch):
+    source = f"{scratch}/in"
+    write_part(spark, source, 0)
+    write_part(spark, source, 1)
+    run(start_totals(spark, f"{source}/*", f"{scratch}/u", f"{scratch}/uc", "user"))
+    before = sorted(map(tuple, read_totals(spark, f"{scratch}/u", "user").collect()), key=repr)
+    compact_totals(spark, f"{scratch}/u", "user")
+    assert sorted(map(tuple, read_totals(spark, f"{scratch}/u", "user").collect()), key=repr) == before
+    write_part(spark, source, 2)
+    run(start_totals(spark, f"{source}/*", f"{scratch}/u", f"{scratch}/uc", "user"))
+    users = {r["user_id"]: (r["rows"], r["plays"], r["tracks"]) for r in read_totals(spark, f"{scratch}/u", "user").collect()}
+    rows = [r for p in PARTS for r in p]
+    a = [r for r in rows if r[0] == "a"]
+    assert users["a"] == (len(a), sum(c for _, c, _ in a if c is not None), len({t for _, _, t in a if t is not None}))

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from encore.operators.topk import select_top, top_k
+from encore.operators.topk import explode_recommendations, lists_as_arrays, select_top, top_k
 
 
 def brute(q, y, item_ids, k, metric="dot", exclude=None):
@@ -73,3 +73,13 @@ def test_select_top_never_returns_excluded_columns():
     picks = select_top(keys, np.array([3, 3]))
     assert picks[0].tolist() == [2, 3, 0]
     assert picks[1].tolist() == [3]
+
+
+def test_list_adapters_round_trip(spark):
+    recs = spark.createDataFrame(
+        [(1, [(5, 0.9), (2, 0.5)]), (2, [(7, 0.1)])], "user int, recommendations array<struct<item:int, rating:float>>"
+    )
+    rows = explode_recommendations(recs)
+    assert sorted((r["user"], r["position"], r["item"]) for r in rows.collect()) == [(1, 1, 5), (1, 2, 2), (2, 1, 7)]
+    arrays = {r["user"]: r["items"] for r in lists_as_arrays(rows, "user", "item").collect()}
+    assert arrays == {1: [5, 2], 2: [7]}
