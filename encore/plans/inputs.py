@@ -39,15 +39,21 @@ def stand_in(spark: SparkSession, root: str) -> StandIn:
     return StandIn(train, users.checkpoint(eager=True), tracks.checkpoint(eager=True))
 
 
-def known_pairs(held_out: DataFrame, train: DataFrame) -> DataFrame:
-    """Rows of ``held_out`` whose user_id and track_id both occur in ``train``."""
-    return held_out.join(distinct_ids(train, "user_id"), "user_id", "left_semi").join(
-        distinct_ids(train, "track_id"), "track_id", "left_semi"
-    )
+def known_pairs(held_out: DataFrame, train: DataFrame | StandIn) -> DataFrame:
+    """Rows of ``held_out`` whose user_id and track_id both occur in the training plays.
+
+    Given a :class:`StandIn`, its materialised id tables are used instead of
+    scanning the training plays again.
+    """
+    if isinstance(train, StandIn):
+        users, tracks = train.users.select("user_id"), train.tracks.select("track_id")
+    else:
+        users, tracks = distinct_ids(train, "user_id"), distinct_ids(train, "track_id")
+    return held_out.join(users, "user_id", "left_semi").join(tracks, "track_id", "left_semi")
 
 
-def relevant_pairs(held_out: DataFrame, train: DataFrame) -> DataFrame:
-    """Distinct ``(user_id, track_id)`` of held-out rows whose ids both occur in ``train``."""
+def relevant_pairs(held_out: DataFrame, train: DataFrame | StandIn) -> DataFrame:
+    """Distinct ``(user_id, track_id)`` of held-out rows whose ids both occur in the training plays."""
     return known_pairs(held_out, train).select("user_id", "track_id").distinct()
 
 
