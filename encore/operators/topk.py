@@ -175,11 +175,10 @@ def spread(queries: DataFrame, n_items: int) -> DataFrame:
     """Repartition the query rows by the scoring work they carry, not by their bytes.
 
     A query row is small but costs ``n_items`` scores, so size-based
-    partition coalescing would pack far too many into one task.  The query
-    table is materialised first, so counting it does not run its lineage twice.
+    partition coalescing would pack far too many into one task.  Counting
+    re-runs the query table's (light) lineage; writing it out first costs more.
     """
     spark = queries.sparkSession
-    queries = queries.checkpoint(eager=True)
     n_queries = queries.count()
     work = n_queries * max(n_items, 1)
     tasks = max(1, min(n_queries, math.ceil(work / CELLS_PER_TASK)))
