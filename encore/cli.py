@@ -2,7 +2,10 @@
 
     spark-submit encore/cli.py JOB FOLDER [--output PATH] [--show N]
                  [--rank R --reg-param L --alpha A --seed S] [--bundle PATH]
-    python -m encore JOB FOLDER ...
+    python -m encore JOB FOLDER --local ...
+
+Jobs keep intermediate tables under spark.checkpoint.dir, which must name a
+shared folder on a cluster; ``--local`` fills in a local one when it is unset.
 
 The job's result is written as Parquet to ``--output`` (a new folder) and/or
 its first rows are printed.  ``python -m encore --list`` lists the jobs.
@@ -14,7 +17,10 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from encore.operators.model import AlsParams
+from encore.session import ensure_checkpoint_dir, shared_dir
 from encore.plans import catalogue, coldstart, encoding, evaluation, prep, profiles, recommend, search, streams, training
 
 MODULES = (prep, profiles, encoding, training, recommend, evaluation, catalogue, search, coldstart, streams)
@@ -46,6 +52,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--reg-param", type=float)
     parser.add_argument("--alpha", type=float)
     parser.add_argument("--seed", type=int)
+    parser.add_argument(
+        "--local", action="store_true", help="single machine: use a local scratch folder when spark.checkpoint.dir is unset"
+    )
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
@@ -65,9 +74,13 @@ def main(argv: list[str] | None = None) -> int:
     elif "seed" in overrides and "seed" in accepted:
         kwargs["seed"] = overrides["seed"]
 
-    from pyspark.sql import SparkSession
-
     spark = SparkSession.builder.appName(f"encore-{args.job}").getOrCreate()
+    if args.local:
+        ensure_checkpoint_dir(spark)
+    else:
+        shared_dir(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared_dir(spark))
     result = fn(spark, args.folder, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
