@@ -50,3 +50,15 @@ def fold_in_users(spark: SparkSession, root: str, reg_param: float = 0.1, alpha:
     """Factors for the test users from their test plays against the fixed stand-in track factors."""
     s = stand_in(spark, root)
     return fold_in(read_split(spark, root, "test"), s.tracks, reg_param=reg_param, alpha=alpha)
+
+
+def recommend_folded_in_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Serve users unseen at training time: fold their test plays into factors, then rank the catalogue.
+
+    Each test user's factors come from :func:`fold_in_users` (fixed stand-in
+    track factors, no retraining); its ``k`` best catalogue tracks follow by
+    the exact top-k search.  Returns ``(user_id, position, track_id, score)``.
+    """
+    s = stand_in(spark, root)
+    users = fold_in(read_split(spark, root, "test"), s.tracks).checkpoint(eager=True)
+    return top_k(users, s.tracks, k)

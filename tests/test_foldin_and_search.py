@@ -4,6 +4,8 @@ import pytest
 from encore.operators.ann import approximate_top_k
 from encore.operators.foldin import fold_in
 from encore.operators.topk import top_k
+from encore.plans.inputs import stand_in
+from encore.plans.search import fold_in_users, recommend_folded_in_users
 from encore.sources.plays import PLAY_SCHEMA
 
 
@@ -59,3 +61,18 @@ def test_approximate_search_recall_and_pruning(spark):
     assert np.mean(recalls) >= 0.9
     share = scored.agg({"scored": "sum"}).first()[0] / (60 * 1500)
     assert share < 1
+
+
+def test_folded_in_lists_rank_by_folded_factors(spark, small_root):
+    lists = recommend_folded_in_users(spark, small_root).collect()
+    factors = {r["user_id"]: np.array(r["features"]) for r in fold_in_users(spark, small_root).collect()}
+    tracks = {r["track_id"]: np.array(r["features"]) for r in stand_in(spark, small_root).tracks.collect()}
+    assert {r["user_id"] for r in lists} == set(factors)
+    for r in lists:
+        assert r["score"] == pytest.approx(float(factors[r["user_id"]] @ tracks[r["track_id"]]))
+    for u, x in factors.items():
+        best = sorted(tracks, key=lambda t: (-float(x @ tracks[t]), t))[:10]
+        got = [r["track_id"] for r in sorted((r for r in lists if r["user_id"] == u), key=lambda r: r["position"])]
+        scores_best = [float(x @ tracks[t]) for t in best]
+        scores_got = [float(x @ tracks[t]) for t in got]
+        assert scores_got == pytest.approx(scores_best)
