@@ -1,7 +1,7 @@
 """Versioned tables: replace a table's contents without deleting anything.
 
 A versioned table is a folder holding one sub-folder per committed version
-plus a small ``commits`` log.  A writer first writes a new version folder and
+plus a small ``commits`` log with one entry per commit, named by version.  A writer first writes a new version folder and
 only then appends a commit row, so readers never see a half-written version
 and a crash leaves the previous version current.  "Overwriting" means
 committing a newer version; nothing is ever removed, which keeps reruns,
@@ -48,10 +48,11 @@ class VersionedTable:
         self._log_path = f"{self.path}/commits"
 
     def commits(self) -> list[dict]:
-        """All commit rows, oldest first (the log is a few rows per version)."""
-        if not path_exists(self.spark, self._log_path):
+        """All commit rows, oldest first (one small row per commit)."""
+        pattern = f"{self._log_path}/v*"
+        if not path_exists(self.spark, pattern):
             return []
-        rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path).collect()
+        rows = self.spark.read.schema(_LOG_SCHEMA).parquet(pattern).collect()
         return sorted((r.asDict() for r in rows), key=lambda r: (r["version"], r["committed_at"]))
 
     def latest(self, before: int | None = None) -> dict | None:
@@ -60,7 +61,8 @@ class VersionedTable:
         return rows[-1] if rows else None
 
     def has_version(self, version: int) -> bool:
-        return any(r["version"] == version for r in self.commits())
+        """Whether ``version`` is committed; a name lookup, so it stays cheap as the log grows."""
+        return path_exists(self.spark, f"{self._log_path}/v{version:012d}-*")
 
     def read(self, commit: dict | None = None) -> DataFrame | None:
         commit = commit or self.latest()
@@ -85,12 +87,8 @@ class VersionedTable:
     def record(self, version: int, folder: str, note: str | None = None) -> None:
         """Append the commit row that makes ``folder`` the current version."""
         log_row = [(version, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)]
-        (
-            self.spark.createDataFrame(log_row, _LOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self._log_path)
-        )
+        entry = f"{self._log_path}/v{version:012d}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(log_row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
 
     def commit(
         self,
