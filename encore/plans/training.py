@@ -48,7 +48,10 @@ def trained_bundle(spark: SparkSession, root: str, bundle: str | None = None) ->
     """The bundle at ``bundle`` (or the folder's default bundle), trained and saved first if missing."""
     path = bundle or default_bundle(spark, root)
     if not als.bundle_exists(spark, path):
-        als.save_bundle(spark, path, train_model(spark, root))
+        try:
+            als.save_bundle(spark, path, train_model(spark, root))
+        except als.BundleExists:
+            pass  # another job saved it meanwhile; use theirs
     return path, als.load_bundle(spark, path)
 
 
