@@ -1,11 +1,16 @@
 import unicodedata
+from collections import Counter
+
+import pyarrow.parquet as pq
 
 import pytest
 from pyspark.sql import functions as F
 
 from encore.functions.text import normalize_tag_text
 from encore.plans.catalogue import normalized_tag_rows, track_tag_summary
+from encore.plans import prep
 from encore.sources.plays import SchemaMismatch, read_plays
+from encore.sources.tables import VersionedTable
 
 
 def test_tag_spellings_collapse():
@@ -40,3 +45,25 @@ def test_reader_passes_rows_through(spark, small_root):
     df = read_plays(spark, f"{small_root}/cf_train.parquet")
     assert df.columns == ["user_id", "count", "track_id"]
     assert df.where(F.col("user_id").isNull()).count() >= 0
+
+
+def test_ingest_replaces_on_rerun_and_quarantines_every_invalid_row(spark, odd_root, scratch):
+    out = f"{scratch}/ingested"
+    first = prep.ingest_interactions(spark, odd_root, out=out).count()
+    again = prep.ingest_interactions(spark, odd_root, out=out).count()
+    assert first == again
+    quarantine = VersionedTable(spark, f"{out}/quarantine").read()
+    total = sum(pq.read_metadata(f"{odd_root}/{t}.parquet").num_rows for t in ("cf_train", "cf_validation", "cf_test"))
+    assert first + quarantine.count() == total
+    expected = Counter()
+    for t in ("cf_train", "cf_validation", "cf_test"):
+        for r in pq.read_table(f"{odd_root}/{t}.parquet").to_pylist():
+            if r["user_id"] is None:
+                expected["null_user"] += 1
+            elif r["track_id"] is None:
+                expected["null_track"] += 1
+            elif r["count"] is None:
+                expected["null_count"] += 1
+            elif r["count"] < 1:
+                expected["bad_count"] += 1
+    assert Counter(r["reason"] for r in quarantine.collect()) == expected
