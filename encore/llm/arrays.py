@@ -137,3 +137,40 @@ def listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def signed(x: np.ndarray) -> pa.Array:
     """64-bit hashes as Spark's bigint."""
     return pa.array(x.view(np.int64))
+
+
+def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of ``size`` words of each text, as sorted hashes, and the offsets of the texts.
+
+    A text with fewer words has one shingle, the whole of them; one without
+    words has none.
+    """
+    sums, bounds = Sums(words.hashes()), words.bounds
+    hashes = sums.windows(size)
+    count = np.diff(bounds)
+    each = np.maximum(count - size + 1, 0)
+    text = np.repeat(np.arange(len(count)), each)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(each) - each, each)
+    hashes = hashes[bounds[text] + place] if len(text) else np.zeros(0, np.uint64)
+    short = np.flatnonzero((count > 0) & (count < size))
+    text = np.concatenate([text, short])
+    hashes = np.concatenate([hashes, sums.ranges(bounds[short], bounds[short + 1])])
+    order = np.lexsort((hashes, text))
+    text, hashes = text[order], hashes[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+    text, hashes = text[new], hashes[new]
+    return hashes, np.searchsorted(text, np.arange(len(count) + 1))
+
+
+def folded(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z and the accented capitals of Latin-1 in lower case."""
+    out = LOWER[data]
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+    capital = accented[(data[accented] >= 0x80) & (data[accented] <= 0x9E) & (data[accented] != 0x97)]
+    out[capital] += 0x20
+    return out
+
+
+#: Bytes that are neither ASCII letters or digits nor part of a longer character.
+NOT_LETTERS = np.array([not (x >= 128 or chr(x).isalnum()) for x in range(256)])
