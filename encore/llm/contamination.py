@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.llm.arrays import NOT_LETTERS, Words, folded, pieces, shingles, text_bytes
+from encore.sources.plays import read_table
 
 FOUND = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("n_found", T.LongType())]))
 #: Shingles of test items that are compared with the documents in one pass, 8 bytes each.
@@ -120,4 +121,4 @@ def contained_items(docs: DataFrame, items: DataFrame, size: int = 5, percent: i
 
 def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item of a folder that is contained in one of its documents."""
-    return contained_items(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

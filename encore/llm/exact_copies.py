@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.plays import read_table
+
 #: ASCII white space, which does not count when texts are compared.
 WHITE_SPACE = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
 
@@ -101,4 +103,4 @@ def exact_copies(docs: DataFrame, block: int = 4096) -> DataFrame:
 
 def copies_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with the same text in a folder, and which of each stays."""
-    return exact_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+    return exact_copies(read_table(spark, folder, "documents"))

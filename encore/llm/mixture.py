@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.exact_copies import same
+from encore.sources.plays import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -115,4 +116,4 @@ def mix_sources(
 
 def mixture_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A mixture of a folder's documents by source, half as large again as the corpus."""
-    return mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))
+    return mix_sources(read_table(spark, folder, "documents"))

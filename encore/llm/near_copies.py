@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.arrays import LOWER, Words, mix, pieces, shingles, signed, text_bytes
 from encore.llm.components import components
+from encore.sources.plays import read_table
 
 ORDERS = 16
 #: Values of an order that neighbours share at least, and in crowded regions.
@@ -179,4 +180,4 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
 
 def near_copies_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of nearly equal documents in a folder, and which of each stays."""
-    return near_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_copies(read_table(spark, folder, "documents"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.arrays import SPACES, Words, listed, marked, pieces, text_bytes
 from encore.llm.repeats import kinds, runs_of, shared_anchors, still_open, with_ranges, word_units
+from encore.sources.plays import read_table
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
 
@@ -100,5 +101,5 @@ def joined_words(words: Words, offsets: np.ndarray, keep: np.ndarray) -> tuple[n
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages of 20 words takes from each document of a folder."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = read_table(spark, folder, "documents")
     return remove_repeated_passages(docs, 20, keep_text=False).drop("kept_text")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from encore.llm.arrays import listed, marked, pieces, text_bytes
 from encore.llm.repeats import byte_units, kinds, runs_of, shared_anchors, still_open, with_ranges
 from encore.llm.suffixes import repeated_windows
+from encore.sources.plays import read_table
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 STRETCHES = "anchor long, doc_id long, start int, n int, bytes binary"
@@ -171,5 +172,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_bytes: bool
 
 def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated strings of 200 bytes takes from each document of a folder."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = read_table(spark, folder, "documents")
     return remove_repeated_strings(docs, 200, keep_bytes=False).drop("kept")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from encore.llm.arrays import pieces
 from encore.operators.numbering import number_rows
 from encore.session import fresh_path
+from encore.sources.plays import read_table
 
 MANIFEST = "shard int, number int, written string, file string, records long, bytes long, sha256 string"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
@@ -182,5 +183,5 @@ def records(archive: gzip.GzipFile) -> Iterator[dict]:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pages of a folder to archives in the shared folder and list the records read back."""
     target = fresh_path(spark, "web-archives")
-    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), target)
+    write_archives(read_table(spark, folder, "pages"), target)
     return read_archives(spark, target).drop("url", "payload")
