@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from encore.operators.model import AlsParams
-from encore.session import ensure_checkpoint_dir, shared_dir
+from encore.session import shared_dir
 from encore.plans import catalogue, coldstart, encoding, evaluation, prep, profiles, recommend, search, streams, training
 
 MODULES = (prep, profiles, encoding, training, recommend, evaluation, catalogue, search, coldstart, streams)
@@ -75,12 +75,7 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["seed"] = overrides["seed"]
 
     spark = SparkSession.builder.appName(f"encore-{args.job}").getOrCreate()
-    if args.local:
-        ensure_checkpoint_dir(spark)
-    else:
-        shared_dir(spark)
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    shared_dir(spark)
     result = fn(spark, args.folder, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

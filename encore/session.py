@@ -1,10 +1,9 @@
 """Session helpers: where jobs keep their durable intermediate state.
 
 Jobs that cut lineage or write intermediate tables put them under the shared
-folder the cluster names in ``spark.checkpoint.dir``.  The library never picks
-a machine-local folder on its own; :func:`local_session` (for tests and
-single-machine use) is the only place that fills the setting in when it is
-missing.
+folder the cluster names in ``spark.checkpoint.dir``.  A session on a single
+machine may leave the setting out and gets a folder of its own; on a cluster
+its absence is an error, because executors could not read a local folder.
 """
 
 from __future__ import annotations
@@ -23,30 +22,23 @@ class MissingSharedFolder(RuntimeError):
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, without a trailing slash."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise MissingSharedFolder(
-            f"set {CHECKPOINT_CONF} to a folder every executor can reach "
-            "(for example on HDFS or object storage)"
-        )
+        if not is_local(context.master):
+            raise MissingSharedFolder(
+                f"set {CHECKPOINT_CONF} to a folder every executor can reach "
+                "(for example on HDFS or object storage)"
+            )
+        path = tempfile.mkdtemp(prefix="encore-ckpt-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder, or create a local one when unset.
-
-    Only for local runs and tests: on a cluster ``spark.checkpoint.dir`` must
-    already name a shared folder.
-    """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="encore-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+def is_local(master: str) -> bool:
+    """Whether all tasks of a session run inside the driver's own process."""
+    return master == "local" or master.startswith("local[")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -74,5 +66,5 @@ def local_session(app: str = "encore", cores: int = 8, shuffle_partitions: int =
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
+    shared_dir(spark)
     return spark

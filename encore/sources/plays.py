@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from encore.session import shared_dir
+
 #: The play-count triple every split shares.
 PLAY_SCHEMA = T.StructType(
     [
@@ -53,8 +55,10 @@ def read_plays(spark: SparkSession, path: str, *, exact: bool = False) -> DataFr
     """Read a play-count table, checking its stored schema against :data:`PLAY_SCHEMA`.
 
     The check reads only Parquet footers.  The data is then read with the
-    declared schema, so rows pass through exactly as stored.
+    declared schema, so rows pass through exactly as stored.  Jobs on the rows
+    may cut lineage, so the session's shared folder is settled first.
     """
+    shared_dir(spark)
     check_schema(spark.read.parquet(path).schema, PLAY_SCHEMA, exact=exact, where=path)
     return spark.read.schema(PLAY_SCHEMA).parquet(path)
 
@@ -65,5 +69,6 @@ def read_split(spark: SparkSession, root: str, split: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Any other table of ``root`` (side tables), with its stored schema."""
+    """Any other table of ``root``, with its stored schema."""
+    shared_dir(spark)
     return spark.read.parquet(table_path(root, name))

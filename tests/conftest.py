@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from encore.session import CHECKPOINT_CONF
+from encore.session import shared_dir
 
 
 def data_dir() -> str:
@@ -22,12 +22,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get(CHECKPOINT_CONF, None) or session.sparkContext.getCheckpointDir()):
-        path = tempfile.mkdtemp(prefix="encore-test-ckpt-")
-        session.conf.set(CHECKPOINT_CONF, path)
-        session.sparkContext.setCheckpointDir(path)
-    elif not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get(CHECKPOINT_CONF))
+    shared_dir(session)
     yield session
 
 
