@@ -155,12 +155,49 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     short = np.flatnonzero((count > 0) & (count < size))
     text = np.concatenate([text, short])
     hashes = np.concatenate([hashes, sums.ranges(bounds[short], bounds[short + 1])])
+    text, hashes = distinct(text, hashes)
+    return hashes, np.searchsorted(text, np.arange(len(count) + 1))
+
+
+def distinct(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash of a text once, sorted by text and hash."""
     order = np.lexsort((hashes, text))
     text, hashes = text[order], hashes[order]
     new = np.ones(len(text), bool)
     new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
-    text, hashes = text[new], hashes[new]
-    return hashes, np.searchsorted(text, np.arange(len(count) + 1))
+    return text[new], hashes[new]
+
+
+class Counts:
+    """Running totals by 64-bit key, as sorted arrays."""
+
+    def __init__(self, width: int = 1):
+        self.keys, self.totals, self.held, self.size = np.zeros(0, np.uint64), np.zeros((0, width), np.int64), [], 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.held.append((keys, counts.reshape(len(keys), -1)))
+        self.size += len(keys)
+        if self.size > max(1_000_000, len(self.keys)):
+            self.settle()
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray]:
+        if self.held:
+            keys = np.concatenate([self.keys, *(k for k, _ in self.held)])
+            totals = np.concatenate([self.totals, *(c for _, c in self.held)])
+            order = np.argsort(keys, kind="stable")
+            keys, totals = keys[order], totals[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+            self.keys, self.totals = keys[first], np.add.reduceat(totals, first) if len(first) else totals
+            self.held, self.size = [], 0
+        return self.keys, self.totals
+
+
+def lookup(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key in a sorted table, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
 
 
 def folded(data: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.arrays import SPACES, Words, listed, marked, pieces, text_bytes
-from encore.llm.repeats import kinds, runs_of, shared_anchors, still_open, with_ranges, word_units
+from encore.llm.repeats import identified, kinds, runs_of, shared_anchors, still_open, with_ranges, with_removed, word_units
 from encore.sources.plays import read_table
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
@@ -29,10 +29,12 @@ def repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     document of smaller ``doc_id``, or further up in the same one.  Ranges of a
     document may overlap.
     """
-    texts = docs.select("doc_id", "text")
+    texts = identified(docs)
     part, found, left = -(-length // 2), None, texts
     while True:
-        runs = shared_anchors(runs_of(left, word_units, length, part))
+        runs = runs_of(left, word_units, length, part)
+        if part < length:
+            runs = shared_anchors(runs)
         kind = kinds(runs)
         again = runs.join(kind.where("times > 1").select("anchor", "context", "first"), ["anchor", "context"])
         spans = again.where(F.struct("doc_id", "start") > F.struct("first.doc_id", "first.start")).select(
@@ -55,11 +57,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, keep_text: bool
     what comes first, and each loses the ranges found in any of them; rows
     without doc_id are compared with nothing and kept whole.
     """
-    spans = repeated_passages(docs.where("doc_id is not null"), length)
-    ranges = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("r"))
-    both = docs.select("doc_id", "text").join(
-        ranges.select("doc_id", F.col("r.start").alias("starts"), F.col("r.size").alias("sizes")), "doc_id", "left"
-    )
+    both = with_removed(docs, repeated_passages(docs, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):

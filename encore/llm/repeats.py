@@ -96,8 +96,12 @@ def runs_of(texts: DataFrame, units: Units, length: int, part: int) -> DataFrame
 
 
 def shared_anchors(runs: DataFrame) -> DataFrame:
-    """The runs whose anchor occurs more than once, written to the shared folder."""
-    often = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("_times")).where("_times > 1").select("anchor")
+    """The runs whose anchor occurs more than once, written to the shared folder.
+
+    The anchors are written first: Spark can only split what a frequent one
+    gathers in the join when both of its inputs come straight from a shuffle.
+    """
+    often = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("_times")).where("_times > 1").select("anchor").checkpoint()
     return runs.join(often, "anchor", "left_semi").checkpoint()
 
 
@@ -116,3 +120,19 @@ def with_ranges(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """Texts that have any of the runs, with their ranges of windows."""
     ranges = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("r"))
     return texts.join(ranges.select("doc_id", F.col("r.start").alias("starts"), F.col("r.n").alias("counts")), "doc_id")
+
+
+def with_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """doc_id and text of all ``docs`` with the ``starts`` and ``sizes`` of their ranges in ``spans``.
+
+    The texts with an id are selected just as for :func:`with_ranges`, so that
+    Spark shuffles them once for both.
+    """
+    ranges = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("r"))
+    ranges = ranges.select("doc_id", F.col("r.start").alias("starts"), F.col("r.size").alias("sizes"))
+    nameless = docs.where("doc_id is null").select("doc_id", "text", *(F.lit(None).cast("array<int>").alias(c) for c in ("starts", "sizes")))
+    return identified(docs).join(ranges, "doc_id", "left").unionByName(nameless)
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id is not null").select("doc_id", "text")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.arrays import listed, marked, pieces, text_bytes
-from encore.llm.repeats import byte_units, kinds, runs_of, shared_anchors, still_open, with_ranges
+from encore.llm.repeats import byte_units, identified, kinds, runs_of, shared_anchors, still_open, with_ranges, with_removed
 from encore.llm.suffixes import repeated_windows
 from encore.sources.plays import read_table
 
@@ -37,7 +37,7 @@ def repeated_strings(docs: DataFrame, length: int = 200, together: int = 1000) -
     An anchor that more than ``together`` different stretches share is left to
     the aggregation of single windows, so that no task sorts them all.
     """
-    texts = docs.select("doc_id", "text")
+    texts = identified(docs)
     part = -(-length // 2)
     runs = shared_anchors(runs_of(texts, byte_units, length, part))
     whole = kinds(runs).checkpoint()
@@ -135,11 +135,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_bytes: bool
     doc_id are compared like others, and each loses the ranges found in any of
     them; rows without doc_id are compared with nothing and kept whole.
     """
-    spans = repeated_strings(docs.where("doc_id is not null"), length)
-    ranges = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("r"))
-    both = docs.select("doc_id", "text").join(
-        ranges.select("doc_id", F.col("r.start").alias("starts"), F.col("r.size").alias("sizes")), "doc_id", "left"
-    )
+    both = with_removed(docs, repeated_strings(docs, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
