@@ -21,8 +21,8 @@ from encore.sources.plays import read_table
 FORMS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9]++(?:[ -][0-9]++)*+",
-    "phone": r"\+[0-9](?:[ ().-]*+[0-9]++)*+",
+    "card": r"[0-9](?:[ -]?+[0-9]){13,}+",
+    "phone": r"\+[0-9](?:[ ().-]*+[0-9]){9,}+",
 }
 #: A character that every match of a form has; texts without it are not searched.
 SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
