@@ -46,10 +46,10 @@ def name_texts(texts: DataFrame, block: int = 4096) -> DataFrame:
     same text.
     """
     keys = ["doc_id", "digest"]
-    blocks = texts.dropDuplicates(keys).select(
+    blocks = texts.select(
         *keys, F.posexplode_outer(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block}}}"), F.lit(0))).alias("place", "block")
-    ).select(*keys, F.coalesce("place", F.lit(0)).alias("place"), F.coalesce("block", F.lit("")).alias("block"))
-    named = blocks.join(integer_names(blocks.select("block")), "block").select(*keys, "place", "name").checkpoint()
+    ).select(*keys, F.coalesce("place", F.lit(0)).alias("place"), F.coalesce("block", F.lit("")).alias("block")).checkpoint()
+    named = blocks.join(integer_names(blocks.select("block")), "block").select(*keys, "place", "name").distinct().checkpoint()
     rounds, done = 0, None
     while True:
         longer = named.where("place > 0").select(*keys).distinct()
