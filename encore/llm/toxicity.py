@@ -209,20 +209,23 @@ def fit_score(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> Field:
-    """Learn from ``labelled`` (doc_id, text, toxic): cues from all rows, weights from at most ``sample``
-    of those with up to :data:`LONGEST` characters, picked by a hash of their doc_id.
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Field:
+    """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
-    Rows without a label teach nothing; a null text counts as empty.
+    Cues come from all labelled documents, weights from at most ``sample`` of
+    them with up to :data:`LONGEST` characters, picked by a hash of their
+    doc_id.  Rows without a label teach nothing; a null text counts as empty.
     """
-    labelled = labelled.where("toxic is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("long").alias("toxic"))
-    counts = cue_counts(labelled).checkpoint()
-    docs, toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    clean = docs - toxic
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
+    counts = cue_counts(docs.join(labels, "doc_id")).checkpoint()
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi").checkpoint()
+    docs_count, toxic = labels.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    clean = docs_count - toxic
     if not toxic or not clean:
-        return fit_field(np.zeros(0, np.uint64), np.zeros(0), labelled.limit(0).toArrow())
+        return fit_field(np.zeros(0, np.uint64), np.zeros(0), docs.limit(0).toArrow())
     # How much likelier a toxic document has the cue than another, in nats.
-    hits, misses, share = F.col("n_toxic"), F.col("n") - F.col("n_toxic"), toxic / docs
+    hits, misses, share = F.col("n_toxic"), F.col("n") - F.col("n_toxic"), toxic / docs_count
     strength = F.log((hits + 0.5) / (toxic + 1)) - F.log((misses + 0.5) / (clean + 1))
     # A cue has to make a document more likely toxic than not.
     even = float(np.log(clean / toxic))
@@ -235,7 +238,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> Field:
     cues = cues.orderBy(F.desc("ratio"), "cue").limit(MOST_CUES).toArrow()
     keys = cues.column("cue").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    rows = labelled.where(F.length("text") <= LONGEST).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    # At most ``sample`` ids: small enough to send to every task.
+    picked = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    rows = docs.where(F.length("text") <= LONGEST).join(picked, "doc_id")
     return fit_field(keys[order], cues.column("strength").to_numpy()[order], rows.select("text", "toxic").toArrow())
 
 
@@ -276,6 +281,6 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document of a folder, learned from three quarters of the labelled ones."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = fold(F.col("doc_id"), 4) == 2
-    labelled = docs.where(~held_out).select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs, train(labelled), spans=False)
+    field = train(docs.where(~held_out), labels)
+    scored = score_toxicity(docs, field, spans=False)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

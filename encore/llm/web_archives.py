@@ -14,6 +14,8 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,8 @@ from encore.sources.plays import read_table
 
 MANIFEST = "shard int, number int, written string, file string, records long, bytes long, sha256 string"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
+#: Shards at most; their first ids go to every task.
+MOST_SHARDS = 10_000
 #: Payloads below this size are never written as references to others.
 LEAST_SHARED = 100
 
@@ -63,7 +67,7 @@ def _record_id(page_id: int | None) -> uuid.UUID:
     return uuid.uuid5(uuid.NAMESPACE_URL, f"page:{page_id}")
 
 
-def write_archives(pages: DataFrame, folder: str, file_bytes: int = 64 << 20, shard_pages: int = 20_000, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, file_bytes: int = 64 << 20, shard_pages: int = 2_000, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
     """Write a record for each page below ``folder`` and return the manifest of its files.
 
     ``pages`` has page_id, url and html; other columns are left out.  The
@@ -75,19 +79,29 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 64 << 20, sh
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", "html", F.sha2(html, 256).alias("digest"))
-    facts = pages.where("page_id is not null").select("page_id", "digest", F.octet_length(html).alias("n"))
-    facts = number_rows(facts, [F.col("page_id"), F.col("digest")])
-    firsts = facts.where(F.col("n") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("c"))
-    facts = facts.join(firsts.where("c > 1"), "digest", "left").groupBy("page_id", "digest").agg(
-        F.min(F.expr(f"idx div {shard_pages}")).cast("int").alias("shard"), F.min(F.when(F.col("first") < F.col("page_id"), F.col("first"))).alias("refers_to")
-    )
-    rows = pages.join(facts, ["page_id", "digest"], "left").withColumn("shard", F.coalesce("shard", F.lit(0)))
-    rows = rows.repartition("shard").sortWithinPartitions("shard", F.col("page_id").asc_nulls_last(), "digest", "url")
+    facts = pages.where("page_id is not null").select("page_id", "digest", F.octet_length(html).alias("n")).checkpoint()
+    shared = facts.where(F.col("n") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("c")).where("c > 1")
+    references = facts.join(shared, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+
+    numbered = number_rows(facts.select("page_id", "digest"), [F.col("page_id"), F.col("digest")])
+    each = max(shard_pages, -(-facts.count() // MOST_SHARDS))
+    edges = numbered.where(F.col("idx") % each == 0).select("page_id").toArrow().column(0).to_numpy()
+    edges = np.sort(edges)[1:]
+
+    @F.pandas_udf("int")
+    def shard(page_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, page_id.fillna(-(2**63)).astype("int64"), side="right"))
+
+    # References travel as rows of their own that sort before their pages, so
+    # that the payloads are shuffled only once.
+    rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(references, allowMissingColumns=True)
+    rows = rows.withColumn("shard", shard("page_id")).repartition("shard")
+    rows = rows.sortWithinPartitions("shard", F.col("page_id").asc_nulls_last(), "digest", F.col("refers_to").asc_nulls_last(), "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = storage(folder)
         store.create_dir(f"{root}/unfinished", recursive=True)
-        entry, out, check = None, None, None
+        entry, out, check, reference = None, None, None, {}
 
         def ended() -> pa.RecordBatch:
             out.close()
@@ -95,6 +109,11 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 64 << 20, sh
 
         for piece in pieces(batches, "html", 1 << 20):
             for page in piece.to_pylist():
+                if page["refers_to"] is not None:
+                    reference = page
+                    continue
+                if reference and (page["page_id"], page["digest"]) == (reference["page_id"], reference["digest"]):
+                    page["refers_to"] = reference["refers_to"]
                 if entry and (page["shard"] != entry["shard"] or entry["bytes"] >= file_bytes):
                     yield ended()
                     entry = {"shard": page["shard"], "number": entry["number"] + 1 if page["shard"] == entry["shard"] else 0}
