@@ -49,19 +49,19 @@ def training_ratings(encoded: DataFrame, *, rating: str = "count") -> DataFrame:
 RATINGS_PER_BLOCK = 200_000
 
 
-def auto_blocks(spark: SparkSession, n_ratings: int) -> int:
-    """ALS blocks: one per ``RATINGS_PER_BLOCK`` ratings, at most the cluster's parallelism.
+def auto_blocks(n_ratings: int) -> int:
+    """ALS blocks: one per ``RATINGS_PER_BLOCK`` ratings.
 
-    Small inputs then avoid a shuffle per iteration over mostly empty blocks;
-    large ones use every core.
+    Blocks then stay the same size as the data grows, and the factors do not
+    depend on the number of cores.
     """
-    return int(max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_ratings / RATINGS_PER_BLOCK))))
+    return max(1, math.ceil(n_ratings / RATINGS_PER_BLOCK))
 
 
 def fit_als(ratings: DataFrame, params: AlsParams, *, blocks: int | None = None) -> ALSModel:
     """Fit implicit ALS on ``(user, item, rating)`` rows."""
     spark = ratings.sparkSession
-    blocks = blocks or auto_blocks(spark, ratings.count())
+    blocks = blocks or auto_blocks(ratings.count())
     als = ALS(
         userCol="user",
         itemCol="item",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.factors import distinct_ids, stand_in_model
 from encore.session import work_path
-from encore.sources.plays import read_split
+from encore.sources.plays import SPLIT_TABLES, read_split, table_path
 
 
 def splits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -63,6 +63,23 @@ def query_users(users: DataFrame, user_factors: DataFrame, key: str = "user_id")
     return user_factors.join(wanted, key, "left_semi")
 
 
-def default_bundle(spark: SparkSession, root: str) -> str:
-    """The model bundle kept for a folder of play tables, shared by the jobs that train and reuse it."""
-    return work_path(spark, "models", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12], "bundle")
+def kept_path(spark: SparkSession, root: str, name: str, splits: tuple[str, ...] = ("train",), **params: object) -> str:
+    """Where a result derived from the splits of ``root`` is kept for later jobs.
+
+    The path follows from the folder, the files of the splits (place, size and
+    time of change) and the parameters, so changed data never meets an old
+    result and a rerun over the same data finds its own.
+    """
+    key = [root.rstrip("/"), *(f"{k}={v}" for k, v in sorted(params.items()))]
+    for split in splits:
+        files = spark.read.parquet(table_path(root, SPLIT_TABLES[split])).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        ).distinct()
+        mark = F.xxhash64(*files.columns).cast("decimal(38,0)")
+        key.append(f"{split}: {files.agg(F.count(F.lit(1)), F.sum(mark)).first()}")
+    return work_path(spark, "kept", hashlib.sha1("\n".join(key).encode()).hexdigest()[:16], name)
+
+
+def default_bundle(spark: SparkSession, root: str, **params: object) -> str:
+    """The model bundle kept for the training plays of a folder, shared by the jobs that train and reuse it."""
+    return kept_path(spark, root, "bundle", **params)

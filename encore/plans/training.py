@@ -11,14 +11,14 @@ from encore.functions.vectors import dot
 from encore.operators import model as als
 from encore.operators.indexing import apply_id_index, fit_index
 from encore.operators.metrics import mean_ranking_metrics, per_user_ranking_metrics, rmse
-from encore.operators.sampling import downsample, sample_rows
+from encore.operators.sampling import downsample, row_chance, sample_rows
 from encore.operators.topk import top_k
 from encore.operators.tuning import MAP_GRID, RMSE_GRID, param_grid, pick_best, run_search
 from encore.session import fresh_path
 from encore.sources.plays import read_split
 from encore.sources.tables import VersionedTable
 from encore.plans.encoding import ground_truth
-from encore.plans.inputs import default_bundle, splits
+from encore.plans.inputs import default_bundle, kept_path, splits
 
 
 def train_model(spark: SparkSession, root: str, params: als.AlsParams = als.AlsParams()) -> als.TrainedModel:
@@ -36,14 +36,23 @@ def train_and_save(
     """Train on the training plays and save model and dictionaries as one bundle.
 
     Returns the saved factors ``(side, id, idx, features)`` read back from the
-    bundle.  An existing bundle is only replaced with ``overwrite=True``.
+    bundle.  By default it is saved where later jobs on the same plays look for
+    it; a bundle of the same plays and settings that is there already is
+    returned.  One at an explicit path is only replaced with ``overwrite=True``.
     """
-    path = bundle or fresh_path(spark, "bundle")
+    path = bundle or _default_bundle(spark, root, params)
+    if not bundle and not overwrite and als.bundle_exists(spark, path):
+        return als.load_bundle(spark, path).factor_table()
     trained = train_model(spark, root, params)
     als.save_bundle(spark, path, trained, overwrite=overwrite)
     return als.load_bundle(spark, path).factor_table()
 
 
+def _default_bundle(spark: SparkSession, root: str, params: als.AlsParams) -> str:
+    changed = {k: v for k, v in vars(params).items() if v != getattr(als.AlsParams(), k)}
+    return default_bundle(spark, root, **changed)
+
+
 def trained_bundle(spark: SparkSession, root: str, bundle: str | None = None) -> tuple[str, als.TrainedModel]:
     """The bundle at ``bundle`` (or the folder's default bundle), trained and saved first if missing."""
     path = bundle or default_bundle(spark, root)
@@ -160,7 +169,7 @@ def tune_by_rmse(
     ratings = als.training_ratings(apply_id_index(sample.where(F.col("count").isNotNull()), index)).checkpoint(eager=True)
     val = apply_id_index(validation.where(F.col("count").isNotNull()), index).select("user", "item", "count").checkpoint(eager=True)
     grid = param_grid(*RMSE_GRID, base=als.AlsParams(seed=seed))
-    log_path = log_path or fresh_path(spark, "tune_by_rmse_trials")
+    log_path = log_path or kept_path(spark, root, "tune_by_rmse_trials", ("train", "validation"), fraction=fraction, seed=seed)
     trials = pick_best(run_search(spark, grid, _rmse_evaluator(ratings, val), "rmse", log_path, parallelism), lowest=True)
     _save_best(spark, trials, index, ratings, bundle or f"{log_path}-best", seed)
     return trials.select("trial", "rank", "reg_param", "alpha", "metric", "value", "best")
@@ -195,7 +204,7 @@ def search_by_map(
     parallelism: int = 4,
 ) -> DataFrame:
     """Grid search scored by MAP@k on ``relevant (user, item)`` pairs; trials with ``best``."""
-    blocks = als.auto_blocks(spark, ratings.count())
+    blocks = als.auto_blocks(ratings.count())
 
     def evaluate(params: als.AlsParams) -> float | None:
         return map_at_k(als.fit_als(ratings, params, blocks=blocks), relevant, k)
@@ -217,7 +226,7 @@ def tune_by_map(
     index = fit_index(train)
     ratings = als.training_ratings(apply_id_index(train.where(F.col("count").isNotNull()), index)).checkpoint(eager=True)
     relevant = apply_id_index(validation, index).select("user", "item").distinct().checkpoint(eager=True)
-    log_path = log_path or fresh_path(spark, "tune_by_map_trials")
+    log_path = log_path or kept_path(spark, root, "tune_by_map_trials", ("train", "validation"), seed=seed)
     trials = search_by_map(spark, ratings, relevant, log_path, seed=seed, parallelism=parallelism)
     _save_best(spark, trials, index, ratings, bundle or f"{log_path}-best", seed)
     return trials.select("trial", "rank", "reg_param", "alpha", "metric", "value", "best")
@@ -239,23 +248,23 @@ def cross_validate(
 ) -> DataFrame:
     """Three-fold cross-validated RMSE over the 48-point grid; refits the best on all rows and saves it.
 
-    Rows (not pairs) are assigned to folds by a seeded random number fixed by
-    a checkpoint.  Each fold's model trains on the summed pairs of the other
+    Rows (not pairs) are assigned to folds by a seeded hash of their place in
+    the files.  Each fold's model trains on the summed pairs of the other
     folds and is scored on the held fold's rows that have both factors.
     """
     train = read_split(spark, root, "train")
     rows = train.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col("count").isNotNull())
     index = fit_index(rows)
     encoded = (
-        apply_id_index(rows, index)
-        .select("user", "item", "count", F.floor(F.rand(seed) * folds).cast("int").alias("fold"))
+        apply_id_index(rows.withColumn("fold", F.floor(row_chance(rows, seed) * folds).cast("int")), index)
+        .select("user", "item", "count", "fold")
         .checkpoint(eager=True)
     )
     fold_data = []
     for f in range(folds):
         fit_rows = als.training_ratings(encoded.where(F.col("fold") != f)).checkpoint(eager=True)
         held = encoded.where(F.col("fold") == f).select("user", "item", "count")
-        fold_data.append((fit_rows, held, als.auto_blocks(spark, fit_rows.count())))
+        fold_data.append((fit_rows, held, als.auto_blocks(fit_rows.count())))
 
     def evaluate(params: als.AlsParams) -> float | None:
         # The folds of one grid point are fitted concurrently as well.
@@ -278,8 +287,8 @@ def run_full_workflow(spark: SparkSession, root: str, base: str | None = None, s
 
     Downsample the training plays, train a first model (its dictionaries fix
     the numbering), build validation and test truth tables, search the MAP
-    grid on validation, retrain with the chosen settings, save the final
-    bundle and evaluate it on the test users.  Returns ``(stage, metric,
+    grid on validation, retrain on all training plays with the chosen settings,
+    save the final bundle and evaluate it on the test users.  Returns ``(stage, metric,
     value)`` rows: the chosen settings and the test metrics.
     """
     base = base or fresh_path(spark, "workflow")
@@ -292,11 +301,12 @@ def run_full_workflow(spark: SparkSession, root: str, base: str | None = None, s
     for name, held in (("validation", validation), ("test", test)):
         VersionedTable(spark, f"{base}/{name}_truth").commit(ground_truth(held, first.index))
     ratings = als.training_ratings(apply_id_index(small.where(F.col("count").isNotNull()), first.index)).checkpoint(eager=True)
-    relevant = apply_id_index(validation, first.index).select("user", "item").distinct().checkpoint(eager=True)
+    truth = VersionedTable(spark, f"{base}/validation_truth").read()
+    relevant = truth.select("user", F.explode("relevant").alias("item")).distinct().checkpoint(eager=True)
     trials = search_by_map(spark, ratings, relevant, f"{base}/trials", seed=seed)
     best = trials.where("best").first()
     params = als.AlsParams(rank=best["rank"], reg_param=best["reg_param"], alpha=best["alpha"], seed=seed)
-    final = als.TrainedModel(als.fit_als(ratings, params), first.index, params)
+    final = als.train(train, params)
     als.save_bundle(spark, f"{base}/final_bundle", final)
     metrics = evaluate_model(als.load_bundle(spark, f"{base}/final_bundle"), test)
     chosen = spark.createDataFrame(

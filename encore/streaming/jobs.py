@@ -41,7 +41,7 @@ def start_ingest(
     out: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Validate arriving rows; valid ones go to ``out``'s clean table, invalid ones to its quarantine.
@@ -170,7 +170,7 @@ def start_totals(
     checkpoint: str,
     rollup: str = "pair",
     *,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamGroup:
     """Running totals per (user, track) pair, per user or per track.
