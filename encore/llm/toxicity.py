@@ -218,7 +218,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Field:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
-    counts = cue_counts(docs.join(labels, "doc_id")).checkpoint()
+    # A merge join whatever the number of labels, so that a larger corpus runs
+    # the plan that was seen to work on a smaller one.
+    counts = cue_counts(docs.join(labels.hint("merge"), "doc_id")).checkpoint()
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi").checkpoint()
     docs_count, toxic = labels.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     clean = docs_count - toxic
