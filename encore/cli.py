@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--alpha", type=float)
     parser.add_argument("--seed", type=int)
     parser.add_argument(
-        "--local", action="store_true", help="single machine: use a local scratch folder when spark.checkpoint.dir is unset"
+        "--local", action="store_true", help="accepted for single-machine runs, which need no shared folder"
     )
     args = parser.parse_args(argv)
     registry = jobs()
