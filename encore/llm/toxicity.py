@@ -84,7 +84,7 @@ class Field:
 
     def evidence(self, words: Words) -> np.ndarray:
         """Strength of each part of each word; 0 where it is no cue."""
-        found = np.zeros((len(words.start), len(PARTS) + 1))
+        found = np.zeros((len(words.start), len(PARTS) + 1), np.float32)
         for i, hashes in enumerate(features(words)):
             at, known = lookup(self.cues, hashes)
             if len(self.cues):
@@ -96,7 +96,7 @@ class Field:
         """Chance of each word to be toxic, by a forward and a backward pass."""
         place, shape = chains(bounds)
         lift = np.zeros(shape)
-        lift[place] = evidence @ self.emission
+        lift[place] = evidence @ self.emission.astype(np.float32)
         inside = np.zeros(shape, bool)
         inside[place] = True
         chance = np.empty(shape)
@@ -176,9 +176,9 @@ def fit_field(cues: np.ndarray, strength: np.ndarray, sample: pa.Table, steps: i
     moment, size = [np.zeros(len(field.emission)), np.zeros((2, 2))], [np.zeros(len(field.emission)), np.zeros((2, 2))]
     for step in range(1, steps + 1):
         lift = np.zeros(inside.shape)
-        lift[at] = features_used @ field.emission
+        lift[at] = features_used @ field.emission.astype(np.float32)
         chance, pairs = forward_backward(lift, inside, field.transition)
-        slopes = [(features_used * (truth[chosen] - chance[at])[:, None]).mean(0) - 1e-4 * field.emission, (seen - pairs) / max(1, used.sum()) - 1e-4 * field.transition]
+        slopes = [features_used.T @ (truth[chosen] - chance[at]).astype(np.float32) / max(1, len(features_used)) - 1e-4 * field.emission, (seen - pairs) / max(1, used.sum()) - 1e-4 * field.transition]
         for i, (weights, slope) in enumerate(zip((field.emission, field.transition), slopes)):  # Adam
             moment[i] = 0.8 * moment[i] + 0.2 * slope
             size[i] = 0.95 * size[i] + 0.05 * slope**2
