@@ -1,21 +1,16 @@
-"""Approximate top-k search by inner product with an inverted-file index.
+"""Top-k search by inner product with an inverted-file index, which scores only part of the items.
 
 Items are clustered with MLlib k-means.  For a query u and a cluster with
 centre c and radius r (largest distance of a member from c), no member can
 score more than ``u.c + |u| r``.  Each query visits clusters in decreasing
-order of that bound until it has gathered ``budget`` candidates, and only
-those candidates are scored, exactly, then cut to ``k`` by score and item
-key.
+order of that bound and stops when the bound falls below its k-th best score,
+so the lists stay complete however large the catalogue is.
 
 The index -- centres, radii and the items laid out cluster by cluster -- is
 broadcast in size-checked blocks like the exact search's item blocks, and
-``mapInPandas`` probes and scores a batch of queries at a time, so candidate
-pairs never become rows.  Every block sees the same probe decision; with
-several blocks the per-block lists are merged by a window limited to ``k``.
-
-``budget = min(candidate_factor * k, max_share * N)``: a query never scores
-the whole catalogue, and when the catalogue is small compared with ``k`` it
-still scores most of it.
+``mapInPandas`` serves a batch of queries at a time, so candidate pairs never
+become rows.  With several blocks the per-block lists are merged by a window
+limited to ``k``.
 """
 
 from __future__ import annotations
@@ -32,47 +27,47 @@ from pyspark.sql import types as T
 
 from encore.operators.topk import DEFAULT_MAX_BLOCK_BYTES, spread
 
-MAX_LISTS = 4096
-
-
-def _probe(q: np.ndarray, centres: np.ndarray, radii: np.ndarray, sizes: np.ndarray, budget: int) -> np.ndarray:
-    """Boolean (queries x clusters) mask of the clusters each query visits."""
-    bounds = q @ centres.T + np.linalg.norm(q, axis=1)[:, None] * radii[None, :]
-    order = np.argsort(-bounds, axis=1, kind="stable")
-    before = np.cumsum(sizes[order], axis=1) - sizes[order]
-    take_sorted = before < budget
-    if centres.shape[0] > 1:
-        take_sorted[:, -1] = False  # a query never visits every cluster
-    mask = np.zeros_like(take_sorted)
-    np.put_along_axis(mask, order, take_sorted, axis=1)
-    return mask
 
-
-def _kernel(bc, k: int, budget: int, query_key: str, item_key: str):
+def _search(
+    query: np.ndarray, bounds: np.ndarray, y: np.ndarray, starts: np.ndarray, ends: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Places in ``y`` of the ``k`` best items and all that tie with the last, their scores, and how many were scored."""
+    order = np.argsort(-bounds, kind="stable")
+    upto = np.cumsum((ends - starts)[order])
+    rows, scores = np.empty(0, np.int64), np.empty(0)
+    worst, scored, at = -np.inf, 0, 0
+    while at < len(order) and bounds[order[at]] >= worst:
+        # A few clusters at a time: enough for one matrix product, few enough to stop early.
+        stop = np.searchsorted(upto, (upto[at - 1] if at else 0) + k // 4 + 1) + 1
+        clusters = order[at:stop]
+        places = np.concatenate([np.arange(starts[c], ends[c]) for c in clusters[bounds[clusters] >= worst]])
+        rows, scores = np.append(rows, places), np.append(scores, y[places] @ query)
+        scored += len(places)
+        if len(scores) >= k:
+            worst = np.partition(scores, -k)[-k]
+            rows, scores = rows[scores >= worst], scores[scores >= worst]
+        at = stop
+    return rows, scores, scored
+
+
+def _kernel(bc, k: int, query_key: str, item_key: str):
     def run(batches):
-        centres, radii, sizes, ids, key_rank, y, starts, ends = bc.value
+        centres, radii, ids, key_rank, y, starts, ends = bc.value
         for pdf in batches:
-            if pdf.empty:
-                continue
-            q_ids = pdf[query_key].to_numpy()
-            q = np.stack(pdf["features"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-            visit = _probe(q, centres, radii, sizes, budget)
-            scored_total = visit.astype(np.int64) @ sizes
             out_q, out_pos, out_items, out_scores, out_scored = [], [], [], [], []
-            for r in range(len(pdf)):
-                clusters = np.nonzero(visit[r])[0]
-                ranges = [np.arange(starts[c], ends[c]) for c in clusters if ends[c] > starts[c]]
-                if not ranges:
-                    continue
-                cand = np.concatenate(ranges)
-                scores = y[cand] @ q[r]
-                order = np.lexsort((key_rank[cand], -scores))[:k]
+            for q_id, features in zip(pdf[query_key], pdf["features"]):
+                q = np.asarray(features, dtype=np.float64)
+                rows, scores, scored = _search(q, centres @ q + np.linalg.norm(q) * radii, y, starts, ends, k)
+                order = np.lexsort((key_rank[rows], -scores))[:k]
                 n = len(order)
-                out_q.append(np.repeat(q_ids[r], n))
+                if n == 0:
+                    continue
+                out_q.append(np.repeat(np.array([q_id], dtype=object), n))
                 out_pos.append(np.arange(1, n + 1, dtype=np.int32))
-                out_items.append(ids[cand[order]])
+                out_items.append(ids[rows[order]])
                 out_scores.append(scores[order])
-                out_scored.append(np.repeat(scored_total[r], n))
+                # The first row of a list carries the count, so that a sum counts it once.
+                out_scored.append(np.append(scored, np.zeros(n - 1, np.int64)))
             if out_q:
                 yield pd.DataFrame(
                     {
@@ -87,12 +82,12 @@ def _kernel(bc, k: int, budget: int, query_key: str, item_key: str):
     return run
 
 
-def _block(assigned_pdf: pd.DataFrame, item_key: str, n_lists: int):
+def _block(assigned_pdf: pd.DataFrame, item_key: str, n_lists: int, rank: int):
     pdf = assigned_pdf.sort_values(["cluster", item_key], kind="stable").reset_index(drop=True)
     ids = pdf[item_key].to_numpy()
     key_rank = np.empty(len(ids), dtype=np.int64)
     key_rank[np.argsort(ids, kind="stable")] = np.arange(len(ids))
-    y = np.stack(pdf["features"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy()) if len(pdf) else np.zeros((0, 1))
+    y = np.stack(pdf["features"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy()) if len(pdf) else np.zeros((0, rank))
     clusters = pdf["cluster"].to_numpy()
     starts = np.searchsorted(clusters, np.arange(n_lists), side="left")
     ends = np.searchsorted(clusters, np.arange(n_lists), side="right")
@@ -106,24 +101,22 @@ def approximate_top_k(
     *,
     query_key: str = "user_id",
     item_key: str = "track_id",
-    candidate_factor: float = 3.0,
-    max_share: float = 0.95,
     n_lists: int | None = None,
     seed: int = 42,
     max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
-    """Approximate best ``k`` items per query by inner product.
+    """Best ``k`` items per query by inner product, without scoring every pair.
 
     Returns ``(lists, scored)``: the lists ``(query_key, position, item_key,
     score)`` with exact scores, ordered by score then item key, and one row
-    per query with the number of items it scored (``scored``).
+    per query with the number of items it scored (``scored``).  A catalogue of
+    at most ``k`` items is scored whole.
     """
     spark = queries.sparkSession
     vec = items.select(item_key, "features", array_to_vector(F.col("features")).alias("_v")).checkpoint(eager=True)
     n_items = vec.count()
     rank = len(vec.select("features").first()["features"]) if n_items else 1
-    n_lists = n_lists or int(min(MAX_LISTS, max(8, round(2 * math.sqrt(max(n_items, 1))))))
-    n_lists = max(1, min(n_lists, n_items))
+    n_lists = max(1, min(n_lists or max(8, round(2 * math.sqrt(n_items))), n_items))
     km = KMeans(k=n_lists, seed=seed, maxIter=10, featuresCol="_v", predictionCol="cluster").fit(vec)
     centres = np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()])
     n_lists = len(centres)
@@ -132,21 +125,13 @@ def approximate_top_k(
         [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "cluster int, centre array<double>"
     )
     diff = F.zip_with("features", "centre", lambda a, b: (a.cast("double") - b) * (a.cast("double") - b))
-    stats = (
-        assigned.join(F.broadcast(centre_table), "cluster")
-        .groupBy("cluster")
-        .agg(
-            F.count(F.lit(1)).alias("size"),
-            F.max(F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v))).alias("radius"),
-        )
-        .collect()
-    )
+    distance = F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v))
+    reach = assigned.join(F.broadcast(centre_table), "cluster").groupBy("cluster").agg(F.max(distance).alias("radius"))
     radii = np.zeros(n_lists)
-    sizes = np.zeros(n_lists, dtype=np.int64)
-    for r in stats:
+    for r in reach.collect():
         radii[r["cluster"]] = r["radius"]
-        sizes[r["cluster"]] = r["size"]
-    budget = int(max(1, min(math.ceil(candidate_factor * k), math.floor(max_share * n_items))))
+    # Rounding must not push a bound below a score that a member reaches.
+    radii += 1e-9 * (1 + radii + np.linalg.norm(centres, axis=1))
     key_type = dict((f.name, f.dataType) for f in items.schema.fields)[item_key]
     bytes_per_item = 8 * rank + 24 + (48 if isinstance(key_type, T.StringType) else 8)
     n_blocks = max(1, math.ceil(n_items * bytes_per_item / max_block_bytes))
@@ -160,20 +145,19 @@ def approximate_top_k(
             T.StructField("_scored", T.LongType()),
         ]
     )
-    q = spread(queries.select(query_key, "features"), budget)
+    q = spread(queries.select(query_key, "features"), n_items)
     parts = []
     for b in range(n_blocks):
-        block = assigned if n_blocks == 1 else assigned.where(F.pmod(F.col("cluster"), F.lit(n_blocks)) == b)
-        ids, key_rank, y, starts, ends = _block(block.toPandas(), item_key, n_lists)
-        bc = spark.sparkContext.broadcast((centres, radii, sizes, ids, key_rank, y, starts, ends))
-        parts.append(q.mapInPandas(_kernel(bc, k, budget, query_key, item_key), schema))
+        # Blocks cut across clusters, so that a large cluster cannot outgrow one.
+        block = assigned if n_blocks == 1 else assigned.where(F.pmod(F.hash(F.col(item_key)), F.lit(n_blocks)) == b)
+        bc = spark.sparkContext.broadcast((centres, radii, *_block(block.toPandas(), item_key, n_lists, rank)))
+        parts.append(q.mapInPandas(_kernel(bc, k, query_key, item_key), schema))
     found = parts[0]
     for p in parts[1:]:
         found = found.unionByName(p)
+    found = found.checkpoint(eager=True)
+    scored = found.groupBy(query_key).agg(F.sum("_scored").alias("scored"))
     if n_blocks > 1:
         w = Window.partitionBy(query_key).orderBy(F.desc("score"), F.asc(item_key))
         found = found.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-    found = found.checkpoint(eager=True)
-    lists = found.select(query_key, F.col("position").cast("int"), item_key, "score")
-    scored = found.groupBy(query_key).agg(F.max("_scored").alias("scored"))
-    return lists, scored
+    return found.select(query_key, F.col("position").cast("int"), item_key, "score"), scored

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from encore.operators.factors import distinct_ids, stand_in_model
 from encore.session import work_path
 from encore.sources.plays import SPLIT_TABLES, read_split, table_path
+from encore.sources.tables import VersionedTable
 
 
 def splits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -19,15 +21,15 @@ def splits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFr
 
 
 @dataclass
-class StandIn:
-    """Training plays with the stand-in factor tables of their ids."""
+class FactorModel:
+    """Training plays with factor tables of their ids, stand-in or learned."""
 
     train: DataFrame
     users: DataFrame  # (user_id, features)
     tracks: DataFrame  # (track_id, features): the catalogue
 
 
-def stand_in(spark: SparkSession, root: str) -> StandIn:
+def stand_in(spark: SparkSession, root: str) -> FactorModel:
     """Training plays and their stand-in factor tables.
 
     The factor tables are materialised once: every job reads them several
@@ -36,23 +38,23 @@ def stand_in(spark: SparkSession, root: str) -> StandIn:
     """
     train = read_split(spark, root, "train")
     users, tracks = stand_in_model(train)
-    return StandIn(train, users.checkpoint(eager=True), tracks.checkpoint(eager=True))
+    return FactorModel(train, users.checkpoint(eager=True), tracks.checkpoint(eager=True))
 
 
-def known_pairs(held_out: DataFrame, train: DataFrame | StandIn) -> DataFrame:
+def known_pairs(held_out: DataFrame, train: DataFrame | FactorModel) -> DataFrame:
     """Rows of ``held_out`` whose user_id and track_id both occur in the training plays.
 
-    Given a :class:`StandIn`, its materialised id tables are used instead of
+    Given a :class:`FactorModel`, its materialised id tables are used instead of
     scanning the training plays again.
     """
-    if isinstance(train, StandIn):
+    if isinstance(train, FactorModel):
         users, tracks = train.users.select("user_id"), train.tracks.select("track_id")
     else:
         users, tracks = distinct_ids(train, "user_id"), distinct_ids(train, "track_id")
     return held_out.join(users, "user_id", "left_semi").join(tracks, "track_id", "left_semi")
 
 
-def relevant_pairs(held_out: DataFrame, train: DataFrame | StandIn) -> DataFrame:
+def relevant_pairs(held_out: DataFrame, train: DataFrame | FactorModel) -> DataFrame:
     """Distinct ``(user_id, track_id)`` of held-out rows whose ids both occur in the training plays."""
     return known_pairs(held_out, train).select("user_id", "track_id").distinct()
 
@@ -72,14 +74,39 @@ def kept_path(spark: SparkSession, root: str, name: str, splits: tuple[str, ...]
     """
     key = [root.rstrip("/"), *(f"{k}={v}" for k, v in sorted(params.items()))]
     for split in splits:
-        files = spark.read.parquet(table_path(root, SPLIT_TABLES[split])).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-        ).distinct()
+        files = split_files(spark, root, split)
         mark = F.xxhash64(*files.columns).cast("decimal(38,0)")
         key.append(f"{split}: {files.agg(F.count(F.lit(1)), F.sum(mark)).first()}")
+    return _kept(spark, key, name)
+
+
+def split_files(spark: SparkSession, root: str, split: str) -> DataFrame:
+    """Place, size and time of change of each file of a split."""
+    return spark.read.parquet(table_path(root, SPLIT_TABLES[split])).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+
+
+def _kept(spark: SparkSession, key: list[str], name: str) -> str:
     return work_path(spark, "kept", hashlib.sha1("\n".join(key).encode()).hexdigest()[:16], name)
 
 
+def stream_state_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a stream over the training plays of ``root`` keeps its progress and output.
+
+    Later runs continue there and read only the files that have arrived since.
+    When a file that was there before has changed or gone, the stream gets a
+    new path and starts afresh.
+    """
+    files = split_files(spark, root, "train")
+    seen = VersionedTable(spark, _kept(spark, [root.rstrip("/")], name))
+    last = seen.latest()
+    same = last is not None and seen.read(last).subtract(files).isEmpty()
+    state = last["note"] if same else uuid.uuid4().hex[:12]
+    seen.commit(files, note=state)
+    return f"{seen.path}/{state}"
+
+
 def default_bundle(spark: SparkSession, root: str, **params: object) -> str:
     """The model bundle kept for the training plays of a folder, shared by the jobs that train and reuse it."""
     return kept_path(spark, root, "bundle", **params)

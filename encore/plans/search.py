@@ -29,7 +29,7 @@ def approximate_search_report(spark: SparkSession, root: str, k: int = 500) -> D
     users = query_users(read_split(spark, root, "test"), s.users).checkpoint(eager=True)
     approx, scored = ann_top_k(users, s.tracks, k)
     exact = top_k(users, s.tracks, k)
-    cut = exact.groupBy("user_id").agg(F.min("score").alias("cut"), F.count(F.lit(1)).alias("e"))
+    cut = exact.groupBy("user_id").agg(F.min("score").alias("cut"), F.count(F.lit(1)).alias("e")).checkpoint(eager=True)
     found = approx.join(cut, "user_id").groupBy("user_id", "e").agg(F.count_if(F.col("score") >= F.col("cut")).alias("hit"))
     per_user = cut.join(found.drop("e"), "user_id", "left").select(
         "user_id", (F.coalesce("hit", F.lit(0)) / F.col("e")).alias("recall")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.session import fresh_path
+from encore.plans.inputs import stream_state_path
 from encore.sources.plays import table_path
 from encore.streaming.jobs import read_ingested, read_totals, start_ingest, start_totals
 
@@ -27,14 +27,17 @@ def _run(query) -> None:
 
 
 def stream_ingest_interactions(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Ingest the training play files as a stream; returns the clean table once all have arrived."""
-    base = base or fresh_path(spark, "stream_ingest")
+    """Ingest the training play files as a stream; returns the clean table once all have arrived.
+
+    A later run on the same folder reads only the files that are new since.
+    """
+    base = base or stream_state_path(spark, root, "stream_ingest")
     _run(start_ingest(spark, stream_source(table_path(root, "cf_train")), f"{base}/out", f"{base}/checkpoint"))
     return read_ingested(spark, f"{base}/out", "clean").select("user_id", "count", "track_id")
 
 
 def _totals(spark: SparkSession, root: str, base: str | None, rollup: str, name: str) -> DataFrame:
-    base = base or fresh_path(spark, name)
+    base = base or stream_state_path(spark, root, name)
     source = stream_source(table_path(root, "cf_train"))
     _run(start_totals(spark, source, f"{base}/out", f"{base}/checkpoint", rollup))
     return read_totals(spark, f"{base}/out", rollup)
