@@ -21,9 +21,9 @@ from pyspark.sql import SparkSession
 
 from encore.operators.model import AlsParams
 from encore.session import shared_dir
-from encore.plans import catalogue, coldstart, encoding, evaluation, prep, profiles, recommend, search, streams, training
+from encore.plans import catalogue, coldstart, encoding, evaluation, learned, prep, profiles, recommend, search, streams, training
 
-MODULES = (prep, profiles, encoding, training, recommend, evaluation, catalogue, search, coldstart, streams)
+MODULES = (prep, profiles, encoding, training, recommend, evaluation, catalogue, search, coldstart, learned, streams)
 
 
 def jobs() -> dict:
