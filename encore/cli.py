@@ -48,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--bundle", help="model bundle path for jobs that train or reuse a model")
+    parser.add_argument("--store", help="where a job keeps the tables it writes, to continue or update them later")
+    parser.add_argument("--trials", help="trial log of a search; trials in it are not run again")
+    parser.add_argument("--split", choices=["validation", "test"], help="held-out plays that a job reads")
     parser.add_argument("--rank", type=int)
     parser.add_argument("--reg-param", type=float)
     parser.add_argument("--alpha", type=float)
@@ -68,6 +71,12 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {}
     if args.bundle and "bundle" in accepted:
         kwargs["bundle"] = args.bundle
+    for value, names in ((args.store, ("out", "base", "table_path_")), (args.trials, ("log_path",)), (args.split, ("split",))):
+        taken = [n for n in names if n in accepted]
+        if value and not taken:
+            parser.error(f"{args.job} takes no {value!r}")
+        if value:
+            kwargs[taken[0]] = value
     overrides = {k: v for k, v in (("rank", args.rank), ("reg_param", args.reg_param), ("alpha", args.alpha), ("seed", args.seed)) if v is not None}
     if overrides and "params" in accepted:
         kwargs["params"] = AlsParams(**overrides)

@@ -1,4 +1,4 @@
-"""Keyed aggregations of play tables: collapsing, merging and upserting pairs."""
+"""Keyed aggregations of play tables: collapsing and merging pairs."""
 
 from __future__ import annotations
 
@@ -32,15 +32,3 @@ def merge_splits(named: dict[str, DataFrame]) -> DataFrame:
     return bag.groupBy(*PAIR).agg(
         F.sum("count").alias("count"), F.array_sort(F.collect_set("split")).alias("splits")
     )
-
-
-def upsert_pairs(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Replace the count of pairs present in ``batch``, insert new pairs, keep the rest.
-
-    ``target`` and ``batch`` hold ``(user_id, track_id, count)``; the result
-    adds ``source`` ('batch' or 'target').  Applying the same batch twice gives
-    the same table.
-    """
-    updates = batch.select(*PAIR, "count", F.lit("batch").alias("source"))
-    kept = target.join(batch.select(*PAIR), PAIR, "left_anti").select(*PAIR, "count", F.lit("target").alias("source"))
-    return kept.unionByName(updates)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.indexing import IdIndex, apply_id_index, fit_index_from_pairs
-from encore.sources.tables import VersionedTable
+from encore.sources.tables import VersionedTable, VersionTaken
 
 DEFAULT_SEED = 42
 
@@ -164,7 +164,14 @@ def save_bundle(spark: SparkSession, path: str, trained: TrainedModel, *, overwr
         "n_user_factors": trained.model.userFactors.count(),
         "n_item_factors": trained.model.itemFactors.count(),
     }
-    table.record(version, folder, json.dumps(manifest, sort_keys=True))
+    note = json.dumps(manifest, sort_keys=True)
+    if overwrite:
+        table.record_next(folder, note)
+        return base
+    try:
+        table.record(version, folder, note)
+    except VersionTaken as error:
+        raise BundleExists(f"another job has saved a model bundle at {path}") from error
     return base
 
 

@@ -10,7 +10,7 @@ from encore.operators import sampling
 from encore.operators.indexing import encode_ids
 from encore.session import fresh_path
 from encore.sources.plays import PLAY_SCHEMA, SPLIT_TABLES, check_schema, read_split, table_path
-from encore.sources.tables import VersionedTable
+from encore.sources.tables import KeyedTable, VersionedTable
 from encore.plans.inputs import known_pairs, splits
 
 
@@ -67,22 +67,22 @@ def upsert_play_counts(spark: SparkSession, root: str, table_path_: str | None =
     """Apply the collapsed test plays as corrections to the keyed, collapsed training plays.
 
     The keyed table lives at ``table_path_`` (created from the training plays
-    when it does not exist yet).  Each application commits a new version of
-    that same table; pairs of the batch take its count (source 'batch'), the
-    others keep theirs (source 'target').  Batch pairs whose counts are all
-    null are ignored, and applying the same batch again changes nothing.
+    when it does not exist yet).  Pairs of the batch take its count (source
+    'batch'), the others keep theirs (source 'target').  Batch pairs whose
+    counts are all null are ignored.  Only rows that change are written, so
+    applying the same batch again changes nothing.
     """
-    table = VersionedTable(spark, table_path_ or fresh_path(spark, "play_counts"))
+    table = KeyedTable(spark, table_path_ or fresh_path(spark, "play_counts"), agg.PAIR)
     if not table.exists():
-        target = agg.collapse_pairs(read_split(spark, root, "train")).select(
-            "user_id", "track_id", "count", F.lit("target").alias("source")
-        )
-        table.commit(target, note="initial load")
-    batch = agg.collapse_pairs(read_split(spark, root, "test")).where(F.col("count").isNotNull())
-    table.commit(agg.upsert_pairs(table.read(), batch), note="upsert")
+        table.load(_counts(spark, root, "train", "target"))
+    table.upsert(_counts(spark, root, "test", "batch").where(F.col("count").isNotNull()))
     return table.read()
 
 
+def _counts(spark: SparkSession, root: str, split: str, source: str) -> DataFrame:
+    return agg.collapse_pairs(read_split(spark, root, split)).select(*agg.PAIR, "count", F.lit(source).alias("source"))
+
+
 UPSERT_PLAY_COUNTS_SQL = """
 WITH target AS (
   SELECT user_id, track_id, sum(count)::BIGINT AS count FROM cf_train

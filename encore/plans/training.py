@@ -44,7 +44,11 @@ def train_and_save(
     if not bundle and not overwrite and als.bundle_exists(spark, path):
         return als.load_bundle(spark, path).factor_table()
     trained = train_model(spark, root, params)
-    als.save_bundle(spark, path, trained, overwrite=overwrite)
+    try:
+        als.save_bundle(spark, path, trained, overwrite=overwrite)
+    except als.BundleExists:
+        if bundle:
+            raise
     return als.load_bundle(spark, path).factor_table()
 
 
@@ -169,7 +173,7 @@ def tune_by_rmse(
     ratings = als.training_ratings(apply_id_index(sample.where(F.col("count").isNotNull()), index)).checkpoint(eager=True)
     val = apply_id_index(validation.where(F.col("count").isNotNull()), index).select("user", "item", "count").checkpoint(eager=True)
     grid = param_grid(*RMSE_GRID, base=als.AlsParams(seed=seed))
-    log_path = log_path or kept_path(spark, root, "tune_by_rmse_trials", ("train", "validation"), fraction=fraction, seed=seed)
+    log_path = log_path or kept_path(spark, root, "tune_by_rmse_trials", ("train", "validation"), fraction=fraction, seed=seed, grid=RMSE_GRID)
     trials = pick_best(run_search(spark, grid, _rmse_evaluator(ratings, val), "rmse", log_path, parallelism), lowest=True)
     _save_best(spark, trials, index, ratings, bundle or f"{log_path}-best", seed)
     return trials.select("trial", "rank", "reg_param", "alpha", "metric", "value", "best")
@@ -198,7 +202,6 @@ def search_by_map(
     ratings: DataFrame,
     relevant: DataFrame,
     log_path: str,
-    grid=MAP_GRID,
     k: int = 50,
     seed: int = als.DEFAULT_SEED,
     parallelism: int = 4,
@@ -209,7 +212,7 @@ def search_by_map(
     def evaluate(params: als.AlsParams) -> float | None:
         return map_at_k(als.fit_als(ratings, params, blocks=blocks), relevant, k)
 
-    points = param_grid(*grid, base=als.AlsParams(seed=seed))
+    points = param_grid(*MAP_GRID, base=als.AlsParams(seed=seed))
     return pick_best(run_search(spark, points, evaluate, "map", log_path, parallelism), lowest=False)
 
 
@@ -226,7 +229,7 @@ def tune_by_map(
     index = fit_index(train)
     ratings = als.training_ratings(apply_id_index(train.where(F.col("count").isNotNull()), index)).checkpoint(eager=True)
     relevant = apply_id_index(validation, index).select("user", "item").distinct().checkpoint(eager=True)
-    log_path = log_path or kept_path(spark, root, "tune_by_map_trials", ("train", "validation"), seed=seed)
+    log_path = log_path or kept_path(spark, root, "tune_by_map_trials", ("train", "validation"), seed=seed, grid=MAP_GRID)
     trials = search_by_map(spark, ratings, relevant, log_path, seed=seed, parallelism=parallelism)
     _save_best(spark, trials, index, ratings, bundle or f"{log_path}-best", seed)
     return trials.select("trial", "rank", "reg_param", "alpha", "metric", "value", "best")
@@ -241,6 +244,7 @@ def _fold_rmse(fold, params: als.AlsParams) -> float | None:
 def cross_validate(
     spark: SparkSession,
     root: str,
+    log_path: str | None = None,
     bundle: str | None = None,
     folds: int = 3,
     seed: int = als.DEFAULT_SEED,
@@ -250,7 +254,8 @@ def cross_validate(
 
     Rows (not pairs) are assigned to folds by a seeded hash of their place in
     the files.  Each fold's model trains on the summed pairs of the other
-    folds and is scored on the held fold's rows that have both factors.
+    folds and is scored on the held fold's rows that have both factors.  The
+    trial log at ``log_path`` makes the search resumable.
     """
     train = read_split(spark, root, "train")
     rows = train.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col("count").isNotNull())
@@ -275,7 +280,7 @@ def cross_validate(
         return sum(values) / len(values)
 
     grid = param_grid(*RMSE_GRID, base=als.AlsParams(seed=seed))
-    log_path = fresh_path(spark, "cross_validate_trials")
+    log_path = log_path or kept_path(spark, root, "cross_validate_trials", folds=folds, seed=seed, grid=RMSE_GRID)
     trials = pick_best(run_search(spark, grid, evaluate, "rmse", log_path, parallelism), lowest=True)
     all_ratings = als.training_ratings(encoded).checkpoint(eager=True)
     _save_best(spark, trials, index, all_ratings, bundle or default_bundle(spark, root) + "-cv", seed)

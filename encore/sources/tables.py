@@ -1,33 +1,48 @@
 """Versioned tables: replace a table's contents without deleting anything.
 
 A versioned table is a folder holding one sub-folder per committed version
-plus a small ``commits`` log with one entry per commit, named by version.  A writer first writes a new version folder and
-only then appends a commit row, so readers never see a half-written version
-and a crash leaves the previous version current.  "Overwriting" means
-committing a newer version; nothing is ever removed, which keeps reruns,
-retries and restarted streams safe.
-
-Everything goes through the DataFrame reader and writer, so the same code
-works on local disks, HDFS and object stores.
+plus a small ``commits`` log with one file per commit, named by version.  A
+writer first writes a new version folder and only then its commit file, so
+readers never see a half-written version and a crash leaves the previous
+version current.  "Overwriting" means committing a newer version; nothing is
+ever removed, which keeps reruns, retries and restarted streams safe.
+
+A commit file is created only where none exists, so of two writers that aim at
+one version the second gets :class:`VersionTaken`.  Files are reached through
+Spark's readers and Hadoop's file systems, so the same code works on local
+disks, HDFS and object stores.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("folder", T.StringType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-        T.StructField("note", T.StringType(), True),
-    ]
-)
+_LOG_SCHEMA = "version long, folder string, committed_at string, note string"
+
+
+class VersionTaken(RuntimeError):
+    """Raised when another writer has committed the same version first."""
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file at ``path``; raises ``FileExistsError`` if there is one already."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        stream = files.create(target, False)
+    except Py4JJavaError as error:
+        if files.exists(target):
+            raise FileExistsError(path) from error
+        raise
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -48,12 +63,13 @@ class VersionedTable:
         self._log_path = f"{self.path}/commits"
 
     def commits(self) -> list[dict]:
-        """All commit rows, oldest first (one small row per commit)."""
-        pattern = f"{self._log_path}/v*"
-        if not path_exists(self.spark, pattern):
+        """All commits, oldest first (one small row each)."""
+        try:
+            rows = self.spark.read.schema(_LOG_SCHEMA).json(f"{self._log_path}/v*.json").collect()
+        except AnalysisException:  # no commit yet
             return []
-        rows = self.spark.read.schema(_LOG_SCHEMA).parquet(pattern).collect()
-        return sorted((r.asDict() for r in rows), key=lambda r: (r["version"], r["committed_at"]))
+        # A file that is still being written has no row or an incomplete one.
+        return sorted((r.asDict() for r in rows if r["folder"]), key=lambda r: r["version"])
 
     def latest(self, before: int | None = None) -> dict | None:
         """The newest commit, or the newest one with ``version < before``."""
@@ -62,7 +78,13 @@ class VersionedTable:
 
     def has_version(self, version: int) -> bool:
         """Whether ``version`` is committed; a name lookup, so it stays cheap as the log grows."""
-        return path_exists(self.spark, f"{self._log_path}/v{version:012d}-*")
+        try:
+            return not self.spark.read.schema(_LOG_SCHEMA).json(self._entry(version)).isEmpty()
+        except AnalysisException:
+            return False
+
+    def _entry(self, version: int) -> str:
+        return f"{self._log_path}/v{version:012d}.json"
 
     def read(self, commit: dict | None = None) -> DataFrame | None:
         commit = commit or self.latest()
@@ -85,10 +107,22 @@ class VersionedTable:
         return f"{self.path}/{folder}"
 
     def record(self, version: int, folder: str, note: str | None = None) -> None:
-        """Append the commit row that makes ``folder`` the current version."""
-        log_row = [(version, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)]
-        entry = f"{self._log_path}/v{version:012d}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame(log_row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
+        """Make ``folder`` the contents of ``version``, unless another writer has committed that version."""
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        row = {"version": version, "folder": folder, "committed_at": now, "note": note}
+        try:
+            create_file(self.spark, self._entry(version), json.dumps(row) + "\n")
+        except FileExistsError as error:
+            raise VersionTaken(f"version {version} of {self.path} is already committed") from error
+
+    def record_next(self, folder: str, note: str | None = None) -> None:
+        """Make ``folder`` the newest version, after those that others commit meanwhile."""
+        version = self.next_version()
+        while True:
+            try:
+                return self.record(version, folder, note)
+            except VersionTaken:
+                version += 1
 
     def commit(
         self,
@@ -98,12 +132,74 @@ class VersionedTable:
         partition_by: list[str] | None = None,
         note: str | None = None,
     ) -> str:
-        """Write ``df`` as a new version and make it current; returns its folder."""
-        version = self.next_version() if version is None else version
-        folder = self.new_folder(version)
+        """Write ``df`` as a new version and make it current; returns its folder.
+
+        With a ``version``, that one and no other: a result that was derived from
+        the version before it must not replace one it has not seen.
+        """
+        folder = self.new_folder(self.next_version() if version is None else version)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.folder_path(folder))
-        self.record(version, folder, note)
+        if version is None:
+            self.record_next(folder, note)
+        else:
+            self.record(version, folder, note)
         return folder
+
+
+class KeyedTable:
+    """A table with one row per key, updated by writing only the rows that change.
+
+    The first version holds all rows, later ones hold changed rows, and reading
+    puts the latest row of each key in place of older ones.  :meth:`compact`
+    writes all rows anew, for when many updates have slowed reading.  Keys are
+    never null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.log, self.keys = VersionedTable(spark, path), keys
+
+    def exists(self) -> bool:
+        return self.log.exists()
+
+    def load(self, rows: DataFrame) -> None:
+        """Fill an empty table with ``rows``, one per key."""
+        self.log.commit(rows, version=0, note="all")
+
+    def read(self, commits: list[dict] | None = None) -> DataFrame:
+        """The current row of each key, or that of the versions in ``commits``."""
+        commits = self.log.commits() if commits is None else commits
+        start = max(i for i, c in enumerate(commits) if c["note"] == "all")
+        rows = self.log.read(commits[start])
+        if start == len(commits) - 1:
+            return rows
+        changes = None
+        for c in commits[start + 1 :]:
+            change = self.log.read(c).select(F.struct(*rows.columns).alias("row"), F.lit(c["version"]).alias("version"))
+            changes = change if changes is None else changes.unionByName(change)
+        latest = changes.groupBy(*[F.col(f"row.{k}") for k in self.keys]).agg(F.max_by("row", "version").alias("row")).select("row.*")
+        return rows.join(latest.select(*self.keys), self.keys, "left_anti").select(*rows.columns).unionByName(latest)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace the rows whose keys are in ``rows`` and add those with new keys.
+
+        Rows that the table already holds are not written again.  Raises
+        :class:`VersionTaken` if another writer has updated the table meanwhile.
+        """
+        commits = self.log.commits()
+        current = self.read(commits)
+        held = current.join(rows.select(*self.keys), self.keys, "left_semi").select(*self.keys, F.struct(*current.columns).alias("_held"))
+        differs = ~F.struct(*current.columns).eqNullSafe(F.col("_held"))
+        changed = rows.join(held, self.keys, "left").where(differs).select(*current.columns)
+        version = commits[-1]["version"] + 1
+        folder = self.log.new_folder(version)
+        changed.write.parquet(self.log.folder_path(folder))
+        if not self.log.read({"folder": folder}).isEmpty():
+            self.log.record(version, folder, "changes")
+
+    def compact(self) -> None:
+        """Write all current rows as one version, which later reads start from."""
+        commits = self.log.commits()
+        self.log.commit(self.read(commits), version=commits[-1]["version"] + 1, note="all")

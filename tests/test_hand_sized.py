@@ -82,16 +82,3 @@ def test_rmse_of_fixed_factors_on_validation(spark):
     row = rmse(scored).first()
     assert row["n"] == 3
     assert row["rmse"] == pytest.approx(3.488075, abs=1e-6)
-
-
-def test_upsert_is_idempotent(spark, scratch):
-    from encore.operators.aggregates import collapse_pairs, upsert_pairs
-
-    train, _, test = frames(spark)
-    target = collapse_pairs(train).select("user_id", "track_id", "count")
-    batch = collapse_pairs(test).where("count IS NOT NULL")
-    once = upsert_pairs(target, batch)
-    twice = upsert_pairs(once.select("user_id", "track_id", "count"), batch)
-    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
-    sources = {(r["user_id"], r["track_id"]): r["source"] for r in once.collect()}
-    assert sources[("ub", "t8")] == "batch" and sources[("ua", "t1")] == "target"
