@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def targets(sizes: DataFrame, weights: Sequence[float], share: float, repeats: float) -> DataFrame:
-    """``sizes`` (source, source_size) with the target of each source.
+    """``sizes`` (source, source_size, ...) with the target of each source.
 
     The targets sum to ``share`` of all sizes, in proportion to ``weights``,
     which repeat over the sources in code point order with null last.  None is
@@ -44,7 +44,7 @@ def targets(sizes: DataFrame, weights: Sequence[float], share: float, repeats: f
     levels = filled.withColumn("_level", level).withColumn("_fits", F.col("_level") <= F.col("full_at"))
     final = F.min(F.when(F.col("_fits"), F.struct("full_at", F.col("source").isNull(), "source", "_level"))).over(everything)["_level"]
     return levels.withColumn("target", F.coalesce(F.least(most, final * F.col("weight")), most)).select(
-        "source", "source_size", "target"
+        *sizes.columns, "target"
     )
 
 
@@ -85,14 +85,17 @@ def mix_sources(
     doc_id, size (words; 0 for null), source_size, target (of the source) and
     taken (words, counting repeats).  A document is taken whole as often as its
     shard is, and the one at the edge of the last block in part.  None exceeds
-    ``repeats`` times its size.  Runs over the same rows agree.  Rows without
-    doc_id are mixed like others; rows that repeat one are so too.
+    ``repeats`` times its size.  A shard holds about ``shard_words`` words, where
+    each document counts one more, so that empty ones are spread as well.  Runs
+    over the same rows agree.  Rows without doc_id are mixed like others; rows
+    that repeat one are so too.
     """
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
-    sources = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats)
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
+    sources = targets(totals, weights, share, repeats)
     sources = sources.withColumn("_blocks", F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long"))
     sources = apportion(sources.withColumn("_all", F.lit(0)), ["_all"], "source", "target", "_blocks").select(
-        "source", "source_size", "target", F.col("quota").alias("source_quota"), F.ceil((F.col("source_size") + 1) / shard_words).alias("_shards")
+        "source", "source_size", "target", F.col("quota").alias("source_quota"), F.ceil((F.col("source_size") + F.col("_docs")) / shard_words).alias("_shards")
     ).checkpoint()
 
     place = F.xxhash64(F.lit(seed), "doc_id")
