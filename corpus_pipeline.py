@@ -1,8 +1,10 @@
 """Prepare a corpus for training: from a folder of documents to a mixture.
 
-Each stage takes the documents that the one before it kept.  Between stages
-they are written as Parquet below the session's shared folder, so a lost
-executor never costs more than the stage at hand.
+Each stage takes the documents that the one before it kept.  The first one
+numbers the rows, and all later ones decide by that number, since a doc_id may
+be null or stand in several rows.  Between stages
+the documents are written as Parquet below the session's shared folder, so a
+lost executor never costs more than the stage at hand.
 """
 
 from __future__ import annotations
@@ -13,23 +15,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import contamination, exact_copies, languages, mixture, near_copies
+from encore.operators.numbering import number_rows
 from encore.session import fresh_path
 from encore.sources.plays import read_table
 
+#: Column with the number of each row, from the first stage to the last.
+ROW = "_row"
+
+
+def number_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with :data:`ROW`, in the order of doc_id (null last) and the same in each run over the same rows."""
+    # Equal rows may swap numbers; their places only keep them from meeting in one task.
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64(*docs.columns), F.col("_place")]
+    return number_rows(placed, order, ROW).drop("_place")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the corpus itself names."""
+    """Documents in one of the languages that the corpus itself names, with their numbers."""
+    docs = number_documents(docs)
     return languages.identify(docs, languages.train(docs)).where("lang_accepted").select(*docs.columns)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with the same text."""
-    return _kept(docs, exact_copies.exact_copies(docs))
+    return _kept(docs, exact_copies.exact_copies(_by_row(docs)))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose texts share at least four fifths of their five-word shingles."""
-    return _kept(docs, near_copies.near_copies(docs, percent=80))
+    return _kept(docs, near_copies.near_copies(_by_row(docs), percent=80))
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,12 +55,17 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mixture of sources takes, with the number of their words that it takes."""
-    taken = mixture.mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
-    return docs.join(taken, "doc_id")
+    taken = mixture.mix_sources(_by_row(docs)).where("taken > 0").select(F.col("doc_id").alias(ROW), "size", "taken")
+    return docs.join(taken, ROW).drop(ROW)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the number of each row as its doc_id."""
+    return docs.withColumn("doc_id", F.col(ROW))
 
 
 def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.join(decisions.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(decisions.where("kept").select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*docs.columns)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
