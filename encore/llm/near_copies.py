@@ -3,8 +3,9 @@
 Each document has a signature of minimum hashes over its shingles.  The forest
 sorts the signatures in several orders, each of which starts at another place
 of the signature.  Documents that agree in the first values of an order are
-neighbours there; where a region of an order is crowded, they must agree in
-more of them.  Only neighbours are compared, on their full sets of shingles.
+neighbours there.  Documents of crowded regions are sorted anew, in more orders
+in which neighbours agree in more values.  Only neighbours are compared, on
+their full sets of shingles.
 """
 
 from __future__ import annotations
@@ -20,15 +21,17 @@ from encore.llm.arrays import LOWER, Words, mix, pieces, shingles, signed, text_
 from encore.llm.components import components
 from encore.sources.plays import read_table
 
-ORDERS = 16
-#: Values of an order that neighbours share at least, and in crowded regions.
-DEPTH, DEEPER = 4, 6
+#: Orders, and values of an order that neighbours share.
+ORDERS, DEPTH = 16, 4
+#: The same for documents of crowded regions.  Of pairs with four fifths of their
+#: shingles in common, either forest misses about 1 in 5000 or fewer.
+MORE_ORDERS, DEEPER = 32, 6
 #: Documents of a region that are compared in one task.
 CROWD = 1000
 
 _random = np.random.default_rng(40009)
-_FLIPS = _random.integers(0, 2**64, ORDERS * DEPTH, dtype=np.uint64)
-_FACTORS = _random.integers(0, 2**63, ORDERS * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FLIPS = _random.integers(0, 2**64, MORE_ORDERS * DEEPER, dtype=np.uint64)
+_FACTORS = _random.integers(0, 2**63, MORE_ORDERS * DEEPER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -41,7 +44,7 @@ def signatures(docs: DataFrame, size: int = 5) -> DataFrame:
     """``(doc_id, n_shingles, print, near, deep)`` for each text.
 
     ``print`` identifies the set; ``near`` and ``deep`` have a number for each
-    order of the forest, equal where the first values of the order are.
+    order of the two forests, equal where the values of the order are.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,17 +58,15 @@ def signatures(docs: DataFrame, size: int = 5) -> DataFrame:
                     values[i, full] = np.minimum.reduceat((hashes ^ flip) * factor, bounds[full])
                 prints[0, full] = np.add.reduceat(mix(hashes), bounds[full])
                 prints[1, full] = np.add.reduceat(mix(hashes ^ _FLIPS[0]), bounds[full])
-            near, deep = [], []
-            for order in range(ORDERS):
-                key = np.full(len(count), order, np.uint64)
-                for depth in range(DEEPER):
-                    key = mix(key * np.uint64(31) + values[(order * DEPTH + depth) % len(values)])
-                    if depth == DEPTH - 1:
-                        near.append(key)
-                deep.append(key)
-            lists = lambda keys: pa.ListArray.from_arrays(pa.array(np.arange(len(count) + 1, dtype=np.int32) * ORDERS), signed(np.ascontiguousarray(np.array(keys).T).ravel()))
+
+            def lists(orders: int, depth: int) -> pa.ListArray:
+                keys = np.repeat(np.arange(orders, dtype=np.uint64)[:, None], len(count), 1)
+                for place in range(depth):
+                    keys = mix(keys * np.uint64(31) + values[place : orders * depth : depth])
+                return pa.ListArray.from_arrays(pa.array(np.arange(len(count) + 1, dtype=np.int32) * orders), signed(np.ascontiguousarray(keys.T).ravel()))
+
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(count), signed(prints[0]), signed(prints[1]), lists(near), lists(deep)],
+                [piece.column("doc_id"), pa.array(count), signed(prints[0]), signed(prints[1]), lists(ORDERS, DEPTH), lists(MORE_ORDERS, DEEPER)],
                 names=["doc_id", "n_shingles", "print", "print2", "near", "deep"],
             )
 
@@ -77,16 +78,17 @@ def signatures(docs: DataFrame, size: int = 5) -> DataFrame:
 def neighbourhoods(signed_docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``(region, doc_id)``: groups of at most about ``crowd`` documents to compare with each other.
 
-    A region of more documents is told apart by further values.  What is still
-    crowded then is dealt into blocks, and every two blocks are a group, so
-    that no pair in it is left out.
+    The documents of larger regions meet in the deeper forest instead.  What is
+    still crowded there is dealt into blocks, and every two blocks are a group,
+    so that no pair in it is left out.
     """
-    cells = signed_docs.select("doc_id", F.explode(F.arrays_zip("near", "deep")).alias("c")).select("doc_id", "c.near", "c.deep")
+    cells = signed_docs.select("doc_id", F.explode("near").alias("near"))
     sizes = cells.groupBy("near").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     cells = cells.join(sizes, "near").checkpoint()
     calm = cells.where(F.col("size") <= crowd).select(F.col("near").alias("region"), "doc_id")
 
-    busy = cells.where(F.col("size") > crowd).select("deep", "doc_id")
+    crowded = cells.where(F.col("size") > crowd).select("doc_id").distinct()
+    busy = signed_docs.join(crowded, "doc_id", "left_semi").select(F.explode("deep").alias("deep"), "doc_id").checkpoint()
     sizes = busy.groupBy("deep").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") * 2 / crowd).cast("int")
     dealt = busy.join(sizes, "deep").withColumn("blocks", F.when(F.col("size") > crowd, blocks).otherwise(1))

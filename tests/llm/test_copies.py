@@ -68,6 +68,22 @@ def test_crowded_regions_lose_no_pair(table):
     assert len(found) == 40 and {r["component_id"] for r in found} == {0}
 
 
+def test_crowded_regions_find_pairs_near_the_threshold(table):
+    """Of 2000 pairs with four fifths of their shingles in common, at most a few are missed where every region is crowded."""
+    pick = random.Random(10)
+    line = lambda n: " ".join(str(pick.randrange(10**9)) for _ in range(n))
+    rows = []
+    for i in range(2000):
+        start = line(84)  # 80 shingles in common, 10 of each document's own
+        rows += [(2 * i, f"{start} {line(10)}"), (2 * i + 1, f"{start} {line(10)}")]
+    groups = neighbourhoods(signatures(table(rows, "doc_id long, text string")), crowd=1)
+    met = {}
+    for r in groups.collect():
+        met.setdefault(r["region"], set()).add(r["doc_id"])
+    found = {d // 2 for docs in met.values() for d in docs if d ^ 1 in docs}
+    assert len(found) >= 1995
+
+
 def test_components_of_a_chain(table):
     chain = table([(i, i + 1) for i in range(30)] + [(100, 101), (5, 5)], "a long, b long")
     assert {r["id"]: r["component_id"] for r in components(chain).collect()} == {**{i: 0 for i in range(31)}, 100: 100, 101: 100}
