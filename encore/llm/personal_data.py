@@ -10,7 +10,7 @@ score are personal data too, though no form gives them away.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.sources.plays import read_table
@@ -94,7 +94,7 @@ def discover(found: DataFrame, rounds: int = 3, least: float = 0.7) -> DataFrame
     ``found`` has doc_id, ``seeds`` and ``tokens`` as :func:`search` lists them.
     A pattern's score for a kind is the mean score of its different tokens, with
     one more token of score 0 to hold back rare patterns.  A token's score is
-    the mean of its two best patterns.
+    the mean of its two best patterns, where a missing second one counts 0.
     """
     uses = found.select("doc_id", F.explode(F.concat("seeds", "tokens")).alias("t")).select(
         F.col("t.value").alias("value"), F.col("t.kind").alias("kind"), F.explode(patterns(F.col("t.before"), F.col("t.after"))).alias("pattern")
@@ -104,13 +104,13 @@ def discover(found: DataFrame, rounds: int = 3, least: float = 0.7) -> DataFrame
     scores = seeds
     sizes = edges.groupBy("pattern").agg(F.count_distinct("value").alias("n"))
     unknown = edges.where("kind < 0").select("value", "pattern")
+    best_first = Window.partitionBy("value", "kind").orderBy(F.desc("score"))
     for _ in range(rounds):
         known = edges.select("value", "pattern").distinct().join(scores, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"))
         good = known.join(sizes, "pattern").select("pattern", "kind", (F.col("sum") / (F.col("n") + 1)).alias("score"))
-        ranked = unknown.join(good, "pattern").groupBy("value", "kind").agg(F.max("score").alias("first"), F.sum("score").alias("all"), F.count(F.lit(1)).alias("n"))
-        # With up to three patterns for a use, the mean of all is close to that of the best.
-        score = F.when(F.col("n") > 1, (F.col("first") + (F.col("all") - F.col("first")) / (F.col("n") - 1)) / 2).otherwise(F.col("first") / 2)
-        scores = seeds.unionByName(ranked.select("value", "kind", score.alias("score"))).checkpoint()
+        ranked = unknown.join(good, "pattern").withColumn("rank", F.row_number().over(best_first))
+        two = ranked.where("rank <= 2").groupBy("value", "kind").agg((F.sum("score") / 2).alias("score"))
+        scores = seeds.unionByName(two).checkpoint()
     best = scores.join(seeds.select("value"), "value", "left_anti").where(F.col("score") >= least).groupBy("value").agg(F.max(F.struct("score", -F.col("kind"))).alias("b"))
     tokens = found.select("doc_id", F.explode("tokens").alias("t")).select("doc_id", "t.start", "t.end", "t.value")
     return tokens.join(best.select("value", (-F.col("b.col2")).alias("kind")), "value").select("doc_id", "kind", "start", "end")
