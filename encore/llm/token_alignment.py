@@ -90,20 +90,23 @@ def align(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int]]:
     stretches, lasts, links = [], [], []
     i, j, n = 0, 0, len(a)
     while i < n:
-        start, step = i, 1
-        while i < n and a[i : i + step] == b[j : j + step]:
-            i, j, step = i + step, j + step, 2 * step
-        if i >= n:
-            stretches += start, start + j - i, n - start
-            break
-        while step > 1:
-            step //= 2
-            if a[i : i + step] == b[j : j + step]:
-                i, j = i + step, j + step
-        if i > start:
+        if a[i] == b[j]:
+            start, step = i, 1
+            while i < n and a[i : i + step] == b[j : j + step]:
+                i += step
+                j += step
+                step += step
+            if i >= n:
+                stretches += start, start + j - i, n - start
+                break
+            while step > 1:
+                step >>= 1
+                if a[i : i + step] == b[j : j + step]:
+                    i += step
+                    j += step
             stretches += start, start + j - i, i - start
-        links += i, j
         end, other = a[i], b[j]
+        links += i, j
         while end != other:
             if end < other:
                 i += 1
@@ -113,7 +116,8 @@ def align(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int]]:
                 other = b[j]
             links += i, j
         lasts += i, j
-        i, j = i + 1, j + 1
+        i += 1
+        j += 1
     return stretches, lasts, links
 
 
@@ -133,8 +137,8 @@ class Aligner:
         texts = [text or "" for text in texts]
         ids_a, ids_b = self.a.encode(texts), self.b.encode(texts)
         for k, text in enumerate(texts):
-            whole = b" " + text.encode()
-            if not text or any(b"".join(map(x.bytes.__getitem__, ids[k])) != whole for x, ids in ((self.a, ids_a), (self.b, ids_b))):
+            # Tokens made of bytes always give back the text; pieces may stand for other characters.
+            if not text or b"".join(map(self.b.bytes.__getitem__, ids_b[k])) != b" " + text.encode():
                 ids_a[k] = ids_b[k] = []
         bounds = [np.append(0, np.cumsum([len(x) for x in ids])) for ids in (ids_a, ids_b)]
         a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n[-1]) for ids, n in zip((ids_a, ids_b), bounds))
