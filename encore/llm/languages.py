@@ -37,14 +37,19 @@ _letters: np.ndarray | None = None
 
 
 def letters() -> np.ndarray:
-    """For each 16-bit character, its lower-case letter, or a blank if it is no letter."""
+    """For each character, 16 bits for its lower-case letter, or a blank if it is no letter.
+
+    Letters beyond 16 bits share the private area, which holds none itself.  There
+    are no letters beyond 18 bits.
+    """
     global _letters
     if _letters is None:
-        table = np.full(1 << 16, 0x20, np.uint64)
-        for code in range(1 << 16):
+        table = np.full(1 << 18, 0x20, np.uint64)
+        for code in range(1 << 18):
             char = chr(code)
             if char.isalpha():
-                table[code] = ord(char.lower()) if len(char.lower()) == 1 else code
+                lower = ord(char.lower()) if len(char.lower()) == 1 else code
+                table[code] = lower if lower < 1 << 16 else 0xE000 + lower % 0x1900
         _letters = table
     return _letters
 
@@ -53,12 +58,11 @@ def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Runs of four characters of each text, 16 bits each, and the offsets of the texts.
 
     Whatever is no letter counts as a blank, several blanks as one, and each
-    text begins and ends with one.
+    text begins and ends with one.  A text with a single letter begins with three.
     """
     codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     places = np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]
-    # Rare scripts beyond 16 bits share the private area.
-    codes = letters()[np.where(codes < 1 << 16, codes, 0xE000 + codes % 0x1900)]
+    codes = letters()[np.where(codes < 1 << 18, codes, 0x20)]
     n = len(places) - 1
     text = np.repeat(np.arange(n), np.diff(places))
     ends = np.arange(n)
@@ -68,6 +72,8 @@ def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 0x20) | (codes[:-1] != 0x20) | (text[1:] != text[:-1])
     codes, text = codes[keep], text[keep]
+    single = np.repeat(np.searchsorted(text, np.flatnonzero(np.bincount(text, minlength=n) == 3)), 2)
+    codes, text = np.insert(codes, single, 0x20), np.insert(text, single, text[single])
     if len(codes) < ORDER:
         return np.zeros(0, np.uint64), np.zeros(n + 1, np.int64)
     packed = codes[: len(codes) - ORDER + 1].copy()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.arrays import SPACES, Words, listed, marked, pieces, text_bytes
-from encore.llm.repeats import identified, kinds, runs_of, shared_anchors, still_open, with_ranges, with_removed, word_units
+from encore.llm.repeats import identified, kinds, one_by_one, runs_of, shared_anchors, still_open, with_ranges, with_removed, word_units
 from encore.sources.plays import read_table
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
@@ -53,10 +53,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, keep_text: bool
     out.  Words are runs of anything but ASCII white space.  Returns doc_id,
     n_words, n_removed, kept_sha256 and kept_text (the kept words joined by one
     blank; null unless ``keep_text``).  A null or empty text has no words and
-    keeps an empty text.  Rows that share a doc_id count as one document for
-    what comes first, and each loses the ranges found in any of them; rows
-    without doc_id are compared with nothing and kept whole.
+    keeps an empty text.  Rows that share a doc_id are documents of their own, one
+    after the other in a fixed order; rows without doc_id are compared with nothing
+    and kept whole.
     """
+    return one_by_one(docs, lambda rows: _without_passages(rows, length, keep_text))
+
+
+def _without_passages(docs: DataFrame, length: int, keep_text: bool) -> DataFrame:
     both = with_removed(docs, repeated_passages(docs, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

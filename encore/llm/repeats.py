@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.arrays import Sums, Words, _SYMBOLS, listed, marked, pieces, signed, text_bytes
+from encore.operators.numbering import number_rows
 
 RUNS = "doc_id long, start int, n int, anchor long, context long"
 #: Symbols of a piece of texts, with the offset of each text.
@@ -134,5 +135,17 @@ def with_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return identified(docs).join(ranges, "doc_id", "left").unionByName(nameless)
 
 
+def one_by_one(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``remove(docs)``; rows that share a doc_id are documents of their own, in the order of their texts' hashes."""
+    known = identified(docs)
+    if known.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+        return remove(docs)
+    numbered = number_rows(known, [F.col("doc_id"), F.xxhash64("text")], "_row")
+    rows = numbered.select(F.col("_row").alias("doc_id"), "text").unionByName(docs.where("doc_id is null").select("doc_id", "text"))
+    found = remove(rows)
+    ids = numbered.select(F.col("_row").alias("doc_id"), F.col("doc_id").alias("_id"))
+    return found.join(ids, "doc_id", "left").select(F.col("_id").alias("doc_id"), *found.columns[1:])
+
+
 def identified(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text")

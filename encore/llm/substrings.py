@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.arrays import listed, marked, pieces, text_bytes
-from encore.llm.repeats import byte_units, identified, kinds, runs_of, shared_anchors, still_open, with_ranges, with_removed
+from encore.llm.repeats import byte_units, identified, kinds, one_by_one, runs_of, shared_anchors, still_open, with_ranges, with_removed
 from encore.llm.suffixes import repeated_windows
 from encore.sources.plays import read_table
 
@@ -132,9 +132,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_bytes: bool
     removed runs), kept_sha256 and kept (the remaining bytes, which may cut a
     character; null unless ``keep_bytes``).  All places of a repeated string
     lose it, its first one too.  A null text is empty.  Rows that share a
-    doc_id are compared like others, and each loses the ranges found in any of
-    them; rows without doc_id are compared with nothing and kept whole.
+    doc_id are documents of their own; rows without doc_id are compared with
+    nothing and kept whole.
     """
+    return one_by_one(docs, lambda rows: _without_strings(rows, length, keep_bytes))
+
+
+def _without_strings(docs: DataFrame, length: int, keep_bytes: bool) -> DataFrame:
     both = with_removed(docs, repeated_strings(docs, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,3 +83,15 @@ def test_suffixes_are_in_lexical_order():
         start = np.arange(0, 400 - length, 2)
         windows = [data[s : s + length].tobytes() for s in start]
         assert list(repeated_windows(data, start, length)) == [windows.count(w) > 1 for w in windows]
+
+
+@pytest.mark.parametrize("remove, column", [(remove_repeated_passages, "kept_text"), (remove_repeated_strings, "kept")])
+def test_rows_that_share_an_id(table, remove, column):
+    """Each row keeps what is its own, however long the other rows with its id are."""
+    shared = "one two three four five six seven eight nine ten "
+    rows = [(1, "short"), (1, "a b c d e f g " + shared), (1, None), (2, shared + "z"), (2, shared + "z"), (None, shared)]
+    found = remove(table(rows, "doc_id long, text string"), 10).collect()
+    assert sorted(str(r["doc_id"]) for r in found) == ["1", "1", "1", "2", "2", "None"]
+    kept = sorted((r[column] if isinstance(r[column], str) else bytes(r[column]).decode()) for r in found if r["doc_id"] is not None)
+    assert "short" in kept and any(k.startswith("a b c d e f g") for k in kept)
+    assert sum("five six" in k for k in kept) == (column == "kept_text")
