@@ -19,8 +19,8 @@ from encore.operators.numbering import number_rows
 from encore.session import fresh_path
 from encore.sources.plays import read_table
 
-#: Column with the number of each row, from the first stage to the last.
-ROW = "_row"
+#: Column with the number of each row, from the first stage to the last.  The one name that documents must not have.
+ROW = "_corpus_row"
 
 
 def number_documents(docs: DataFrame) -> DataFrame:
@@ -32,13 +32,19 @@ def number_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the corpus itself names, with their numbers."""
+    """Documents in one of the languages that the corpus itself names, with their numbers.
+
+    Null texts and those without letters go.  If no document names a language, all stay.
+    """
     docs = number_documents(docs)
-    return languages.identify(docs, languages.train(docs)).where("lang_accepted").select(*docs.columns)
+    models = languages.train(docs)
+    if not models.names:
+        return docs
+    return _selected(docs, lambda rows: languages.identify(rows, models).where("lang_accepted"))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with the same text."""
+    """One document of each group with the same text; null counts as empty."""
     return _kept(docs, exact_copies.exact_copies(_by_row(docs)))
 
 
@@ -49,14 +55,23 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no item of the folder's benchmark."""
-    marked = contamination.mark_contained(docs, read_table(spark, folder, "benchmark"), column="_contained")
-    return marked.where(F.size("_contained") == 0).select(*docs.columns)
+    items = read_table(spark, folder, "benchmark")
+    return _selected(docs, lambda rows: contamination.mark_contained(rows, items, column="contained").where(F.size("contained") == 0))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mixture of sources takes, with the number of their words that it takes."""
+    """The documents that the mixture of sources takes, with the number of their words (``size``) and how many it takes.
+
+    These two columns replace any of the same name.
+    """
     taken = mixture.mix_sources(_by_row(docs)).where("taken > 0").select(F.col("doc_id").alias(ROW), "size", "taken")
-    return docs.join(taken, ROW).drop(ROW)
+    return docs.drop("size", "taken").join(taken, ROW).drop(ROW)
+
+
+def _selected(docs: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``select`` keeps; columns that it adds meet none of theirs, whatever their names."""
+    aside = [c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)]
+    return select(docs.toDF(*aside)).select(*(F.col(new).alias(old) for new, old in zip(aside, docs.columns)))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
