@@ -1,21 +1,19 @@
 """Exact top-k search of items for many queries by inner product or cosine.
 
-Top-k over a catalogue is users x items work, so it runs as a blocked matrix
-product inside Arrow-batched pandas tasks:
-
-* The item factor table is split into blocks whose size is checked against
-  ``max_block_bytes``; each block is sorted by item id and broadcast once.
-* ``mapInPandas`` streams the query rows (users) through each block, scores a
-  chunk of queries against the whole block with one matrix product and keeps
-  only the best ``k`` per query, so no user-item pair ever becomes a row.
-* With several blocks the per-block lists are merged by a window limited to
-  ``k`` rows per query.
+Top-k over a catalogue is queries x items work, laid out as a grid:
+
+* Items are packed into blocks of bounded size, each a single row with the ids and a
+  matrix of factors.
+* Queries are dealt into groups, small enough that a group's scores and lists fit a
+  task.
+* Every group meets every block in a task of its own, which scores them with matrix
+  products and keeps the best ``k`` per query, so no query-item pair becomes a row.
+  Both sides come to it through a shuffle: neither passes through Spark's driver, and
+  what a task holds does not grow with the catalogue.
+* With several blocks the lists are merged by a window limited to ``k`` rows per query.
 
 Ties are broken by item id ascending: items are laid out in id order and the
-selection keeps, among items tied with the k-th score, the ones that come
-first.  The query rows are only spread over tasks by the scoring work they
-carry (a round-robin shuffle of the small query table); they are never
-gathered.
+selection keeps, among items tied with the k-th score, the ones that come first.
 """
 
 from __future__ import annotations
@@ -25,17 +23,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Largest item block kept in memory by each task (ids + float64 factors).
-DEFAULT_MAX_BLOCK_BYTES = 256 * 1024 * 1024
+#: Largest item block held by a task (ids and float64 factors).
+DEFAULT_MAX_BLOCK_BYTES = 64 * 1024 * 1024
 #: Entries of the score matrix computed at once by a task.
 _CHUNK_CELLS = 1 << 22
-#: User-item scores per task: the query table is spread over enough tasks
-#: that none scores more than this, whatever the rows' size in bytes.
+#: Scores that a task computes, and list rows that it returns, at most.
 CELLS_PER_TASK = 1 << 30
+ROWS_PER_TASK = 1 << 19
 
 
 def select_top(keys: np.ndarray, k: np.ndarray) -> list[np.ndarray]:
@@ -73,102 +71,77 @@ def select_top(keys: np.ndarray, k: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def _block_kernel(bc, k: int, metric: str, query_key: str, item_key: str, k_col: str | None, exclude_self: bool):
-    def run(batches):
-        item_ids, y, y_norm2 = bc.value
-        n = len(item_ids)
-        pos_of = {key: i for i, key in enumerate(item_ids)} if exclude_self else None
-        chunk = max(1, _CHUNK_CELLS // max(n, 1))
-        for pdf in batches:
-            if pdf.empty or n == 0:
-                continue
-            q_ids = pdf[query_key].to_numpy()
-            q = np.stack(pdf["features"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-            ks = pdf[k_col].to_numpy(dtype=np.int64) if k_col else np.full(len(pdf), k, dtype=np.int64)
-            for start in range(0, len(pdf), chunk):
-                stop = min(start + chunk, len(pdf))
-                dots = q[start:stop] @ y.T
-                if metric == "cosine":
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        keys = dots * np.abs(dots) / y_norm2[None, :]
-                    keys[:, y_norm2 == 0] = -np.inf
-                else:
-                    keys = dots.copy()
-                if exclude_self:
-                    for r, qid in enumerate(q_ids[start:stop]):
-                        j = pos_of.get(qid)
-                        if j is not None:
-                            keys[r, j] = -np.inf
-                picks = select_top(keys, ks[start:stop])
-                q_rows, pos, items, scores, sort_keys = [], [], [], [], []
-                for r, cols in enumerate(picks):
-                    if len(cols) == 0:
-                        continue
-                    q_rows.append(np.repeat(q_ids[start + r], len(cols)))
-                    pos.append(np.arange(1, len(cols) + 1, dtype=np.int32))
-                    items.append(item_ids[cols])
-                    if metric == "cosine":
-                        qn = float(q[start + r] @ q[start + r])
-                        scores.append(dots[r, cols] / np.sqrt(qn * y_norm2[cols]))
-                    else:
-                        scores.append(dots[r, cols])
-                    sort_keys.append(keys[r, cols])
-                if not q_rows:
-                    continue
-                yield pd.DataFrame(
-                    {
-                        query_key: np.concatenate(q_rows),
-                        "position": np.concatenate(pos),
-                        item_key: np.concatenate(items),
-                        "score": np.concatenate(scores),
-                        "_key": np.concatenate(sort_keys),
-                    }
-                )
-
-    return run
-
-
-def _collect_block(items: DataFrame, item_key: str):
-    pdf = items.select(item_key, "features").toPandas()
-    pdf = pdf.sort_values(item_key, kind="stable").reset_index(drop=True)
-    ids = pdf[item_key].to_numpy()
-    if len(pdf):
-        y = np.stack(pdf["features"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-    else:
-        y = np.zeros((0, 1))
-    return ids, y, (y * y).sum(axis=1)
+def _best(queries: pd.DataFrame, item_ids: np.ndarray, y: np.ndarray, k: int, metric: str, names: tuple[str, str], k_col: str | None, exclude_self: bool) -> pd.DataFrame:
+    """Lists of all ``queries`` over one block of items in id order."""
+    query_key, item_key = names
+    q_ids, n = queries[query_key].to_numpy(), len(item_ids)
+    q = np.stack(queries["features"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
+    ks = queries[k_col].to_numpy(dtype=np.int64) if k_col else np.full(len(q), k, dtype=np.int64)
+    y_norm2 = (y * y).sum(axis=1)
+    own = {key: i for i, key in enumerate(item_ids)} if exclude_self else {}
+    rows, cols, scores, sort_keys = [], [], [], []
+    chunk = max(1, _CHUNK_CELLS // n)
+    for start in range(0, len(q), chunk):
+        dots = keys = q[start : start + chunk] @ y.T
+        if metric == "cosine":
+            with np.errstate(divide="ignore", invalid="ignore"):
+                keys = dots * np.abs(dots) / y_norm2[None, :]
+            keys[:, y_norm2 == 0] = -np.inf
+        if exclude_self:
+            keys = keys.copy()
+            for r, key in enumerate(q_ids[start : start + chunk]):
+                if key in own:
+                    keys[r, own[key]] = -np.inf
+        for r, picked in enumerate(select_top(keys, ks[start : start + chunk])):
+            rows.append(np.full(len(picked), start + r))
+            cols.append(picked)
+            scores.append(dots[r, picked])
+            sort_keys.append(keys[r, picked])
+    row, col, score = np.concatenate(rows), np.concatenate(cols), np.concatenate(scores)
+    if metric == "cosine":
+        score = score / np.sqrt((q * q).sum(axis=1)[row] * y_norm2[col])
+    position = np.concatenate([np.arange(1, len(picked) + 1, dtype=np.int32) for picked in cols])
+    return pd.DataFrame({query_key: q_ids[row], "position": position, item_key: item_ids[col], "score": score, "_key": np.concatenate(sort_keys)})
 
 
 @dataclass
 class ItemBlocks:
-    """An item factor table split into broadcast blocks, reusable across top-k calls."""
+    """An item factor table packed into blocks, reusable across top-k calls."""
 
     item_key: str
     key_type: T.DataType
-    broadcasts: list
+    #: ``(_block, ids, factors)``: ids in order, and their vectors as the bytes of a float64 matrix.
+    rows: DataFrame
+    n_blocks: int
     n_items: int
 
 
-def prepare_items(items: DataFrame, item_key: str = "track_id", max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES) -> ItemBlocks:
-    """Split ``items`` into blocks of at most ``max_block_bytes`` and broadcast each once.
+def block_ids(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
-    The size check uses the item count and factor length, so the number of
-    blocks grows with the catalogue instead of any block outgrowing memory.
-    """
-    spark = items.sparkSession
-    # Sizing and collecting read the item table several times; materialise it once.
+
+def prepare_items(items: DataFrame, item_key: str = "track_id", max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES) -> ItemBlocks:
+    """Pack ``items`` into blocks of about ``max_block_bytes`` at most; their number grows with the catalogue."""
     items = items.select(item_key, "features").checkpoint(eager=True)
-    rank_sample = items.select(F.size("features").alias("r")).where(F.col("r").isNotNull()).limit(1).collect()
-    rank = rank_sample[0]["r"] if rank_sample else 1
-    n_items = items.count()
-    key_type = dict((f.name, f.dataType) for f in items.schema.fields)[item_key]
-    bytes_per_item = 8 * rank + 8 + (48 if isinstance(key_type, T.StringType) else 8)
-    n_blocks = max(1, math.ceil(n_items * bytes_per_item / max_block_bytes))
-    broadcasts = []
-    for b in range(n_blocks):
-        block = items if n_blocks == 1 else items.where(F.pmod(F.hash(F.col(item_key)), F.lit(n_blocks)) == b)
-        broadcasts.append(spark.sparkContext.broadcast(_collect_block(block, item_key)))
-    return ItemBlocks(item_key, key_type, broadcasts, n_items)
+    size = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank")).first()
+    key_type = items.schema[item_key].dataType
+    bytes_per_item = 8 * (size["rank"] or 1) + 8 + (48 if isinstance(key_type, T.StringType) else 8)
+    n_blocks = max(1, math.ceil(size["n"] * bytes_per_item / max_block_bytes))
+
+    def pack(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(item_key, kind="stable")
+        factors = np.stack(block["features"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
+        return pd.DataFrame({"_block": [block["_block"].iloc[0]], "ids": [block[item_key].to_numpy()], "factors": [factors.tobytes()]})
+
+    schema = T.StructType().add("_block", "integer").add("ids", T.ArrayType(key_type)).add("factors", "binary")
+    dealt = items.withColumn("_block", block_ids(item_key, n_blocks)).repartitionById(n_blocks, F.col("_block"))
+    return ItemBlocks(item_key, key_type, dealt.groupBy("_block").applyInPandas(pack, schema).checkpoint(eager=True), n_blocks, size["n"])
+
+
+def query_groups(queries: int, items: int, lists: int, parallelism: int) -> int:
+    """Groups into which queries are dealt, by the scores they cost and the rows they return, not by their bytes."""
+    work = max(queries * items / CELLS_PER_TASK, lists / ROWS_PER_TASK)
+    return max(1, min(queries, max(math.ceil(work), parallelism if work > 1 / 16 else 1)))
 
 
 def spread(queries: DataFrame, n_items: int) -> DataFrame:
@@ -210,33 +183,37 @@ def top_k(
     the query key.  Items with a zero vector never appear under cosine.
     """
     blocks = items if isinstance(items, ItemBlocks) else prepare_items(items, item_key, max_block_bytes)
-    item_key = blocks.item_key
-    q_type = dict((f.name, f.dataType) for f in queries.schema.fields)[query_key]
-    schema = T.StructType(
-        [
-            T.StructField(query_key, q_type),
-            T.StructField("position", T.IntegerType()),
-            T.StructField(item_key, blocks.key_type),
-            T.StructField("score", T.DoubleType()),
-            T.StructField("_key", T.DoubleType()),
-        ]
+    item_key, n_blocks = blocks.item_key, blocks.n_blocks
+    schema = (
+        T.StructType().add(query_key, queries.schema[query_key].dataType).add("position", "integer")
+        .add(item_key, blocks.key_type).add("score", "double").add("_key", "double")
     )
-    q_cols = [query_key, "features"] + ([k_col] if k_col else [])
-    q = spread(queries.select(*q_cols), blocks.n_items)
-    parts = [
-        q.mapInPandas(_block_kernel(bc, k, metric, query_key, item_key, k_col, exclude_self), schema)
-        for bc in blocks.broadcasts
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    if len(parts) > 1:
-        limit = F.col(k_col) if k_col else F.lit(k)
+    q = queries.select(query_key, "features", *([k_col] if k_col else []))
+    # Counting re-runs the query table's light lineage; writing it out first costs more.
+    size = q.agg(F.count(F.lit(1)).alias("n"), F.sum(F.least(F.col(k_col) if k_col else F.lit(k), F.lit(blocks.n_items))).alias("rows")).first()
+    groups = query_groups(size["n"], blocks.n_items, size["rows"] or 0, queries.sparkSession.sparkContext.defaultParallelism)
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def meet(group: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        if group.empty or block.empty:
+            return pd.DataFrame({f.name: [] for f in schema})
+        ids = np.asarray(block["ids"].iloc[0])
+        y = np.frombuffer(block["factors"].iloc[0]).reshape(len(ids), -1)
+        return _best(group, ids, y, k, metric, (query_key, item_key), k_col, exclude_self)
+
+    cell = (F.col("_group") * n_blocks + F.col("_block")).alias("_cell")
+    left = q.withColumn("_group", block_ids(query_key, groups)).withColumn("_block", every(n_blocks)).select(*q.columns, cell)
+    right = blocks.rows.withColumn("_group", every(groups)).select("ids", "factors", cell)
+    dealt = [side.repartitionById(groups * n_blocks, F.col("_cell")).groupBy("_cell") for side in (left, right)]
+    result = dealt[0].cogroup(dealt[1]).applyInPandas(meet, schema)
+    if n_blocks > 1:
         w = Window.partitionBy(query_key).orderBy(F.desc("_key"), F.asc(item_key))
-        ranked = result.withColumn("position", F.row_number().over(w))
+        result = result.withColumn("position", F.row_number().over(w))
         if k_col:
-            ranked = ranked.join(queries.select(query_key, k_col), query_key)
-        result = ranked.where(F.col("position") <= limit)
+            result = result.join(queries.select(query_key, k_col), query_key)
+        result = result.where(F.col("position") <= (F.col(k_col) if k_col else F.lit(k)))
     return result.select(query_key, F.col("position").cast("int"), item_key, "score")
 
 
