@@ -198,7 +198,7 @@ def top_k(
 
     def meet(group: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if group.empty or block.empty:
-            return pd.DataFrame({f.name: [] for f in schema})
+            return pd.DataFrame(columns=schema.names, dtype=object)
         ids = np.asarray(block["ids"].iloc[0])
         y = np.frombuffer(block["factors"].iloc[0]).reshape(len(ids), -1)
         return _best(group, ids, y, k, metric, (query_key, item_key), k_col, exclude_self)

@@ -81,10 +81,11 @@ def kept_path(spark: SparkSession, root: str, name: str, splits: tuple[str, ...]
 
 
 def split_files(spark: SparkSession, root: str, split: str) -> DataFrame:
-    """Place, size and time of change of each file of a split."""
-    return spark.read.parquet(table_path(root, SPLIT_TABLES[split])).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    ).distinct()
+    """Place, size and time of change of each file of a split, without opening any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "[!._]*")
+    return files.load(table_path(root, SPLIT_TABLES[split])).select(
+        F.col("path").alias("file_path"), F.col("length").alias("file_size"), F.col("modificationTime").alias("file_modification_time")
+    )
 
 
 def _kept(spark: SparkSession, key: list[str], name: str) -> str:

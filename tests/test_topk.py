@@ -50,6 +50,13 @@ def test_per_query_limits_and_short_catalogue(spark):
     assert got == {"a": ["x", "z"], "b": ["x", "z", "y"]}
 
 
+def test_without_queries_or_items(spark):
+    some = spark.createDataFrame([("a", [1.0])], "user_id string, features array<double>")
+    items = some.withColumnRenamed("user_id", "track_id")
+    assert top_k(some.where("user_id = 'b'"), items, 3).collect() == []
+    assert top_k(some, items.where("track_id = 'b'"), 3).collect() == []
+
+
 def test_cosine_excludes_self_and_zero_vectors(spark):
     rng = np.random.default_rng(3)
     ids = [f"t{j:02d}" for j in range(30)]
