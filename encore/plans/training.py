@@ -11,7 +11,7 @@ from encore.functions.vectors import dot
 from encore.operators import model as als
 from encore.operators.indexing import apply_id_index, fit_index
 from encore.operators.metrics import mean_ranking_metrics, per_user_ranking_metrics, rmse
-from encore.operators.sampling import downsample, row_chance, sample_rows
+from encore.operators.sampling import DEFAULT_SEED, downsample, row_chance, sample_rows
 from encore.operators.topk import top_k
 from encore.operators.tuning import MAP_GRID, RMSE_GRID, param_grid, pick_best, run_search
 from encore.session import fresh_path
@@ -142,6 +142,34 @@ def compare_count_strategies(spark: SparkSession, root: str, params: als.AlsPara
     return out
 
 
+def compare_training_samples(
+    spark: SparkSession, root: str, params: als.AlsParams = als.AlsParams(), k: int = 50, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """What training on less data costs: one row for each training set, all measured on the same validation plays.
+
+    ``full`` is all training plays, ``downsampled`` those of evaluation users with a
+    twentieth of the rest, and ``sampled`` a tenth of all rows.  ``rows`` is the size
+    of the set, ``users`` how many of the validation users its model knows, and
+    ``map`` the mean average precision of their top-``k`` lists, where a user whom the
+    model does not know counts as 0.
+    """
+    train, validation, test = splits(spark, root)
+    _, full = trained_bundle(spark, root) if params == als.AlsParams() else ("", als.train(train, params))
+    relevant = (
+        validation.join(full.user_factors().select("user_id"), "user_id", "left_semi")
+        .join(full.item_factors().select("track_id"), "track_id", "left_semi")
+        .select("user_id", "track_id").distinct().checkpoint()
+    )
+    rows = []
+    for name, plays in {"full": train, "downsampled": downsample(train, validation, test, 0.05, seed), "sampled": sample_rows(train, 0.1, seed)}.items():
+        plays = plays.where("user_id is not null and track_id is not null and count is not null").checkpoint()
+        model = full if name == "full" else als.train(plays, params)
+        users = model.user_factors().drop("idx").join(relevant, "user_id", "left_semi").checkpoint()
+        found = per_user_ranking_metrics(top_k(users, model.item_factors().drop("idx"), k), relevant, k)
+        rows.append((name, plays.count(), users.count(), found.agg(F.avg("ap")).first()[0]))
+    return spark.createDataFrame(rows, "training string, rows long, users long, map double")
+
+
 def _rmse_evaluator(ratings: DataFrame, validation: DataFrame):
     blocks = als.auto_blocks(ratings.count())
 
