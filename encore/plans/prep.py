@@ -10,7 +10,7 @@ from encore.operators import sampling
 from encore.operators.indexing import encode_ids
 from encore.session import fresh_path
 from encore.sources.plays import PLAY_SCHEMA, SPLIT_TABLES, check_schema, read_split, table_path
-from encore.sources.tables import KeyedTable, VersionedTable
+from encore.sources.tables import VersionedTable
 from encore.plans.inputs import known_pairs, splits
 
 
@@ -66,16 +66,18 @@ GROUP BY user_id, track_id
 def upsert_play_counts(spark: SparkSession, root: str, table_path_: str | None = None) -> DataFrame:
     """Apply the collapsed test plays as corrections to the keyed, collapsed training plays.
 
-    The keyed table lives at ``table_path_`` (created from the training plays
-    when it does not exist yet).  Pairs of the batch take its count (source
-    'batch'), the others keep theirs (source 'target').  Batch pairs whose
-    counts are all null are ignored.  Only rows that change are written, so
-    applying the same batch again changes nothing.
+    The table lives at ``table_path_`` (created from the training plays when it does
+    not exist yet).  Pairs of the batch take its count (source 'batch'), the others
+    keep theirs (source 'target').  Batch pairs whose counts are all null are ignored.
+    One join of table and batch makes the table's next version, so applying the same
+    batch again changes nothing.
     """
-    table = KeyedTable(spark, table_path_ or fresh_path(spark, "play_counts"), agg.PAIR)
-    if not table.exists():
-        table.load(_counts(spark, root, "train", "target"))
-    table.upsert(_counts(spark, root, "test", "batch").where(F.col("count").isNotNull()))
+    table = VersionedTable(spark, table_path_ or fresh_path(spark, "play_counts"))
+    version = table.next_version()
+    target = table.read() if table.exists() else _counts(spark, root, "train", "target")
+    batch = _counts(spark, root, "test", "batch").where(F.col("count").isNotNull())
+    both = target.join(batch.select(*agg.PAIR, F.struct("count", "source").alias("new")), agg.PAIR, "full")
+    table.commit(both.select(*agg.PAIR, F.coalesce("new", F.struct("count", "source")).alias("now")).select(*agg.PAIR, "now.*"), version=version)
     return table.read()
 
 

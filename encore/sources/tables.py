@@ -147,59 +147,3 @@ class VersionedTable:
         else:
             self.record(version, folder, note)
         return folder
-
-
-class KeyedTable:
-    """A table with one row per key, updated by writing only the rows that change.
-
-    The first version holds all rows, later ones hold changed rows, and reading
-    puts the latest row of each key in place of older ones.  :meth:`compact`
-    writes all rows anew, for when many updates have slowed reading.  Keys are
-    never null.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.log, self.keys = VersionedTable(spark, path), keys
-
-    def exists(self) -> bool:
-        return self.log.exists()
-
-    def load(self, rows: DataFrame) -> None:
-        """Fill an empty table with ``rows``, one per key."""
-        self.log.commit(rows, version=0, note="all")
-
-    def read(self, commits: list[dict] | None = None) -> DataFrame:
-        """The current row of each key, or that of the versions in ``commits``."""
-        commits = self.log.commits() if commits is None else commits
-        start = max(i for i, c in enumerate(commits) if c["note"] == "all")
-        rows = self.log.read(commits[start])
-        if start == len(commits) - 1:
-            return rows
-        changes = None
-        for c in commits[start + 1 :]:
-            change = self.log.read(c).select(F.struct(*rows.columns).alias("row"), F.lit(c["version"]).alias("version"))
-            changes = change if changes is None else changes.unionByName(change)
-        latest = changes.groupBy(*[F.col(f"row.{k}") for k in self.keys]).agg(F.max_by("row", "version").alias("row")).select("row.*")
-        return rows.join(latest.select(*self.keys), self.keys, "left_anti").select(*rows.columns).unionByName(latest)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace the rows whose keys are in ``rows`` and add those with new keys.
-
-        Rows that the table already holds are not written again.  Raises
-        :class:`VersionTaken` if another writer has updated the table meanwhile.
-        """
-        commits = self.log.commits()
-        current = self.read(commits)
-        held = current.join(rows.select(*self.keys), self.keys, "left_semi").select(*self.keys, F.struct(*current.columns).alias("_held"))
-        differs = ~F.struct(*current.columns).eqNullSafe(F.col("_held"))
-        changed = rows.join(held, self.keys, "left").where(differs).select(*current.columns)
-        version = commits[-1]["version"] + 1
-        folder = self.log.new_folder(version)
-        changed.write.parquet(self.log.folder_path(folder))
-        if not self.log.read({"folder": folder}).isEmpty():
-            self.log.record(version, folder, "changes")
-
-    def compact(self) -> None:
-        """Write all current rows as one version, which later reads start from."""
-        commits = self.log.commits()
-        self.log.commit(self.read(commits), version=commits[-1]["version"] + 1, note="all")
