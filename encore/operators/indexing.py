@@ -42,6 +42,23 @@ def fit_id_index(plays: DataFrame, column: str) -> DataFrame:
     return numbered.select("label", F.col("_idx").cast("int").alias("idx"), "freq")
 
 
+def extend_id_index(index: DataFrame, plays: DataFrame, column: str) -> DataFrame:
+    """``index`` with the ids of ``plays`` that it lacks, numbered after those it has.
+
+    Old numbers, and so the factors that go by them, stay valid.  New ids are
+    ordered as in :func:`fit_id_index`, by their rows in ``plays``.
+    """
+    new = plays.join(index.select(F.col("label").alias(column)), column, "left_anti")
+    counts = new.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("label")).agg(F.count(F.lit(1)).alias("freq"))
+    top = index.agg(F.max("idx")).first()[0]
+    start = 0 if top is None else top + 1
+    try:
+        numbered = number_rows(counts, [F.desc("freq"), F.asc("label")], name="_idx", start=start, max_value=MAX_INDEX)
+    except TooManyRows as exc:
+        raise DictionaryTooLarge(f"{column}: old and new ids exceed the 32-bit id range of ALS ({exc})") from exc
+    return index.select("label", "idx", "freq").unionByName(numbered.select("label", F.col("_idx").cast("int").alias("idx"), "freq"))
+
+
 @dataclass
 class IdIndex:
     """The user and track dictionaries fitted together."""

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -130,6 +131,14 @@ def train(
     return TrainedModel(fit_als(ratings, params), index, params)
 
 
+def model_from_factors(users: DataFrame, items: DataFrame, rank: int) -> ALSModel:
+    """An ALS model with the given factor tables ``(id int, features array<float>)``."""
+    jvm = users.sparkSession.sparkContext._jvm
+    name = f"ALS_{uuid.uuid4().hex[:12]}"
+    model = ALSModel(jvm.org.apache.spark.ml.recommendation.ALSModel(name, rank, users._jdf, items._jdf))
+    return model.setUserCol("user").setItemCol("item").setColdStartStrategy("drop")
+
+
 class BundleExists(FileExistsError):
     pass
 
