@@ -33,10 +33,11 @@ def same(left: DataFrame, right: DataFrame, *keys: str) -> Column:
 
 
 def integer_names(values: DataFrame) -> DataFrame:
-    """Distinct rows of ``values``, sorted, with an integer ``name`` that follows the order."""
+    """Distinct rows of ``values``, sorted within partitions by hash, with an integer ``name`` each."""
     distinct = values.distinct()
-    # Range boundaries come from a sample: the names are fixed by writing them once.
-    return distinct.orderBy(*distinct.columns).withColumn("name", F.monotonically_increasing_id()).checkpoint()
+    # One global order would take a sample of whole blocks to the driver, and names need none.
+    # Equal rows share a partition, and sorting it lets a repeated task give the same names.
+    return distinct.sortWithinPartitions(*distinct.columns).withColumn("name", F.monotonically_increasing_id()).checkpoint()
 
 
 def name_texts(texts: DataFrame, block: int = 4096) -> DataFrame:
