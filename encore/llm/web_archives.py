@@ -172,7 +172,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema=_schema(RECORDS))
 
-    return files.repartition("file").mapInArrow(read, RECORDS)
+    # With a number given, Spark leaves the tasks as they are: about one per file.
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(read, RECORDS)
 
 
 def records(archive: gzip.GzipFile) -> Iterator[dict]:
