@@ -6,26 +6,27 @@ score more than ``u.c + |u| r``.  Each query visits clusters in decreasing
 order of that bound and stops when the bound falls below its k-th best score,
 so the lists stay complete however large the catalogue is.
 
-The index -- centres, radii and the items laid out cluster by cluster -- is
-broadcast in size-checked blocks like the exact search's item blocks, and
-``mapInPandas`` serves a batch of queries at a time, so candidate pairs never
-become rows.  With several blocks the per-block lists are merged by a window
-limited to ``k``.
+Items and queries meet like those of the exact search: in tasks that hold a block of
+the items, laid out cluster by cluster, and answer the queries as they stream in.  Only
+centres and radii pass through Spark's driver.  With several blocks the per-block lists
+are merged by a window limited to ``k``.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.operators.topk import DEFAULT_MAX_BLOCK_BYTES, spread
+from encore.operators.topk import DEFAULT_MAX_BLOCK_BYTES, list_batches, prepare_items, query_groups, serve, vectors_of
 
 
 def _search(
@@ -50,50 +51,6 @@ def _search(
     return rows, scores, scored
 
 
-def _kernel(bc, k: int, query_key: str, item_key: str):
-    def run(batches):
-        centres, radii, ids, key_rank, y, starts, ends = bc.value
-        for pdf in batches:
-            out_q, out_pos, out_items, out_scores, out_scored = [], [], [], [], []
-            for q_id, features in zip(pdf[query_key], pdf["features"]):
-                q = np.asarray(features, dtype=np.float64)
-                rows, scores, scored = _search(q, centres @ q + np.linalg.norm(q) * radii, y, starts, ends, k)
-                order = np.lexsort((key_rank[rows], -scores))[:k]
-                n = len(order)
-                if n == 0:
-                    continue
-                out_q.append(np.repeat(np.array([q_id], dtype=object), n))
-                out_pos.append(np.arange(1, n + 1, dtype=np.int32))
-                out_items.append(ids[rows[order]])
-                out_scores.append(scores[order])
-                # The first row of a list carries the count, so that a sum counts it once.
-                out_scored.append(np.append(scored, np.zeros(n - 1, np.int64)))
-            if out_q:
-                yield pd.DataFrame(
-                    {
-                        query_key: np.concatenate(out_q),
-                        "position": np.concatenate(out_pos),
-                        item_key: np.concatenate(out_items),
-                        "score": np.concatenate(out_scores),
-                        "_scored": np.concatenate(out_scored),
-                    }
-                )
-
-    return run
-
-
-def _block(assigned_pdf: pd.DataFrame, item_key: str, n_lists: int, rank: int):
-    pdf = assigned_pdf.sort_values(["cluster", item_key], kind="stable").reset_index(drop=True)
-    ids = pdf[item_key].to_numpy()
-    key_rank = np.empty(len(ids), dtype=np.int64)
-    key_rank[np.argsort(ids, kind="stable")] = np.arange(len(ids))
-    y = np.stack(pdf["features"].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy()) if len(pdf) else np.zeros((0, rank))
-    clusters = pdf["cluster"].to_numpy()
-    starts = np.searchsorted(clusters, np.arange(n_lists), side="left")
-    ends = np.searchsorted(clusters, np.arange(n_lists), side="right")
-    return ids, key_rank, y, starts, ends
-
-
 def approximate_top_k(
     queries: DataFrame,
     items: DataFrame,
@@ -132,30 +89,35 @@ def approximate_top_k(
         radii[r["cluster"]] = r["radius"]
     # Rounding must not push a bound below a score that a member reaches.
     radii += 1e-9 * (1 + radii + np.linalg.norm(centres, axis=1))
-    key_type = dict((f.name, f.dataType) for f in items.schema.fields)[item_key]
-    bytes_per_item = 8 * rank + 24 + (48 if isinstance(key_type, T.StringType) else 8)
-    n_blocks = max(1, math.ceil(n_items * bytes_per_item / max_block_bytes))
-    q_type = dict((f.name, f.dataType) for f in queries.schema.fields)[query_key]
-    schema = T.StructType(
-        [
-            T.StructField(query_key, q_type),
-            T.StructField("position", T.IntegerType()),
-            T.StructField(item_key, key_type),
-            T.StructField("score", T.DoubleType()),
-            T.StructField("_scored", T.LongType()),
-        ]
+    # The cluster travels as the first part of an item's vector.
+    clustered = assigned.select(item_key, F.concat(F.array(F.col("cluster").cast("double")), F.col("features").cast("array<double>")).alias("features"))
+    blocks = prepare_items(clustered, item_key, max_block_bytes)
+    n_blocks = blocks.n_blocks
+    schema = (
+        T.StructType().add(query_key, queries.schema[query_key].dataType).add("position", "integer")
+        .add(item_key, blocks.key_type).add("score", "double").add("_scored", "long")
     )
-    q = spread(queries.select(query_key, "features"), n_items)
-    parts = []
-    for b in range(n_blocks):
-        # Blocks cut across clusters, so that a large cluster cannot outgrow one.
-        block = assigned if n_blocks == 1 else assigned.where(F.pmod(F.hash(F.col(item_key)), F.lit(n_blocks)) == b)
-        bc = spark.sparkContext.broadcast((centres, radii, *_block(block.toPandas(), item_key, n_lists, rank)))
-        parts.append(q.mapInPandas(_kernel(bc, k, query_key, item_key), schema))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    found = found.checkpoint(eager=True)
+
+    def answer(ids: pa.Array, vectors: np.ndarray) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+        by_id = pc.sort_indices(ids)
+        ids, vectors = ids.take(by_id), vectors[by_id.to_numpy()]
+        order = np.argsort(vectors[:, 0], kind="stable")
+        clusters, y = vectors[order, 0], np.ascontiguousarray(vectors[order, 1:])
+        starts, ends = (np.searchsorted(clusters, np.arange(n_lists), side=side) for side in ("left", "right"))
+
+        def lists(asked: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+            for query in vectors_of(asked.column("features")):
+                rows, scores, scored = _search(query, centres @ query + np.linalg.norm(query) * radii, y, starts, ends, k)
+                best = np.lexsort((order[rows], -scores))[:k]
+                # The first row of a list carries the count, so that a sum counts it once.
+                yield order[rows[best]], scores[best], np.append(scored, np.zeros(len(best), np.int64))[: len(best)]
+
+        return lambda asked: list_batches(asked.column(query_key), lists(asked), ids, schema.names)
+
+    q = queries.select(query_key, F.col("features").cast("array<double>").alias("features"))
+    n_queries = q.count()
+    groups = query_groups(n_queries, n_items, n_queries * min(k, n_items), spark.sparkContext.defaultParallelism)
+    found = serve(q, blocks, groups, answer, schema)
     scored = found.groupBy(query_key).agg(F.sum("_scored").alias("scored"))
     if n_blocks > 1:
         w = Window.partitionBy(query_key).orderBy(F.desc("score"), F.asc(item_key))

@@ -23,7 +23,7 @@ def test_top_k_and_metrics_never_form_pairs(spark, small_root):
         plan = plan_of(df)
         assert "CartesianProduct" not in plan
         assert "BroadcastNestedLoopJoin" not in plan
-        assert "FlatMapCoGroupsInPandas" in plan
+        assert "MapInArrow" in plan
 
 
 def test_rankings_avoid_single_partition_windows(spark, small_root):

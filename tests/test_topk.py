@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from encore.operators.topk import explode_recommendations, lists_as_arrays, select_top, top_k
+from encore.operators.topk import Catalogue, explode_recommendations, lists_as_arrays, query_groups, select_top, top_k
 
 
 def brute(q, y, item_ids, k, metric="dot", exclude=None):
@@ -90,3 +91,23 @@ def test_list_adapters_round_trip(spark):
     assert sorted((r["user"], r["position"], r["item"]) for r in rows.collect()) == [(1, 1, 5), (1, 2, 2), (2, 1, 7)]
     arrays = {r["user"]: r["items"] for r in lists_as_arrays(rows, "user", "item").collect()}
     assert arrays == {1: [5, 2], 2: [7]}
+
+
+@pytest.mark.parametrize("metric", ["dot", "cosine"])
+def test_near_cells_give_the_exact_list_for_few_scores(metric):
+    rng = np.random.default_rng(1)
+    y = rng.integers(-16, 17, size=(30_000, 4)) / 16
+    catalogue = Catalogue(pa.array([f"t{i:05d}" for i in range(len(y))]), y, metric)
+    norms = (y * y).sum(axis=1)
+    for query in rng.integers(-16, 17, size=(20, 4)) / 16:
+        dots = y @ query
+        with np.errstate(invalid="ignore", divide="ignore"):
+            keys = np.where(norms > 0, dots * np.abs(dots) / norms, -np.inf) if metric == "cosine" else dots
+        rows, _, _, scored = catalogue.best(query, catalogue.bounds(query[None])[0], 50)
+        assert rows.tolist() == np.lexsort((np.arange(len(y)), -keys))[:50].tolist()
+        assert scored < len(y) / 2
+
+
+def test_the_catalogue_is_not_read_once_more_for_each_few_queries():
+    few, many = (query_groups(n, 600_000, n * 500, 12) for n in (20_000, 200_000))
+    assert few == many == 12
