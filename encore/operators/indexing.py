@@ -106,16 +106,6 @@ def fit_index(plays: DataFrame, user_col: str = "user_id", item_col: str = "trac
     return number_dictionaries(counts, user_col, item_col)
 
 
-def fit_index_from_pairs(pairs: DataFrame, user_col: str = "user_id", item_col: str = "track_id") -> IdIndex:
-    """Both dictionaries from per-pair row counts ``(user_col, item_col, n)`` (ids may be null)."""
-    users = pairs.where(F.col(user_col).isNotNull()).groupBy(F.col(user_col).alias("label")).agg(F.sum("n").alias("freq"))
-    items = pairs.where(F.col(item_col).isNotNull()).groupBy(F.col(item_col).alias("label")).agg(F.sum("n").alias("freq"))
-    counts = users.select(F.lit(user_col).alias("column"), "label", "freq").unionByName(
-        items.select(F.lit(item_col).alias("column"), "label", "freq")
-    )
-    return number_dictionaries(counts, user_col, item_col)
-
-
 def apply_id_index(
     plays: DataFrame,
     index: IdIndex,

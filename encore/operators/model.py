@@ -23,7 +23,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.indexing import IdIndex, apply_id_index, fit_index_from_pairs
+from encore.operators.indexing import IdIndex, apply_id_index, fit_index
 from encore.sources.tables import VersionedTable, VersionTaken
 
 DEFAULT_SEED = 42
@@ -48,21 +48,26 @@ def training_ratings(encoded: DataFrame, *, rating: str = "count") -> DataFrame:
 
 
 RATINGS_PER_BLOCK = 200_000
+#: More blocks than these are only made where a block would outgrow a task.
+USER_BLOCKS, ITEM_BLOCKS, MOST_RATINGS_PER_BLOCK = 12, 4, 20_000_000
 
 
-def auto_blocks(n_ratings: int) -> int:
-    """ALS blocks: one per ``RATINGS_PER_BLOCK`` ratings.
+def auto_blocks(n_ratings: int) -> tuple[int, int]:
+    """ALS blocks of users and of items.
 
-    Blocks then stay the same size as the data grows, and the factors do not
-    depend on the number of cores.
+    In each iteration a user's factors are sent to every item block in which the user
+    has a rating, and the other way round.  So what is sent grows with the number of
+    blocks, up to one copy for each rating; as there are far more users than items, items
+    get the fewest blocks.  The numbers don't depend on the cores, and so neither do the factors.
     """
-    return max(1, math.ceil(n_ratings / RATINGS_PER_BLOCK))
+    wanted, needed = (max(1, math.ceil(n_ratings / size)) for size in (RATINGS_PER_BLOCK, MOST_RATINGS_PER_BLOCK))
+    return max(needed, min(wanted, USER_BLOCKS)), max(needed, min(wanted, ITEM_BLOCKS))
 
 
-def fit_als(ratings: DataFrame, params: AlsParams, *, blocks: int | None = None) -> ALSModel:
+def fit_als(ratings: DataFrame, params: AlsParams, *, blocks: tuple[int, int] | None = None) -> ALSModel:
     """Fit implicit ALS on ``(user, item, rating)`` rows."""
     spark = ratings.sparkSession
-    blocks = blocks or auto_blocks(ratings.count())
+    user_blocks, item_blocks = blocks or auto_blocks(ratings.count())
     als = ALS(
         userCol="user",
         itemCol="item",
@@ -73,10 +78,11 @@ def fit_als(ratings: DataFrame, params: AlsParams, *, blocks: int | None = None)
         alpha=float(params.alpha),
         maxIter=int(params.max_iter),
         seed=int(params.seed),
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=user_blocks,
+        numItemBlocks=item_blocks,
         coldStartStrategy="drop",
-        checkpointInterval=10,
+        # With each checkpoint, Spark drops the user factors sent in that iteration.
+        checkpointInterval=1,
     )
     return als.fit(ratings)
 
@@ -109,24 +115,16 @@ def train(
 ) -> TrainedModel:
     """Fit dictionaries on all of ``plays`` (unless given) and train on rows with a rating.
 
-    One pass over the plays sums them per raw (user_id, track_id) pair --
-    partially inside each task, so an account that logs one row per play
-    shrinks to its distinct pairs before anything is shuffled.  The pair
-    table then yields both the dictionaries (row counts per id) and the
-    training ratings, which are checkpointed before fitting: that fixes their
-    partitioning (and so the factors) and cuts the lineage ALS iterates over.
+    The plays are counted per id for the dictionaries and summed per raw (user_id,
+    track_id) pair for the ratings -- partially inside each task, so an account that
+    logs one row per play shrinks to its distinct pairs before anything is shuffled.
+    Only the numbered ratings are checkpointed, not the far larger pairs of strings:
+    that fixes their partitioning (and so the factors) and cuts the lineage ALS
+    iterates over.
     """
-    pairs = (
-        plays.groupBy("user_id", "track_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(rating).cast("double").alias("rating"),
-            F.count(rating).alias("n_rated"),
-        )
-        .checkpoint(eager=True)
-    )
-    index = index or fit_index_from_pairs(pairs)
-    rated = pairs.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & (F.col("n_rated") > 0))
+    index = index or fit_index(plays)
+    known = plays.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col(rating).isNotNull())
+    rated = known.groupBy("user_id", "track_id").agg(F.sum(rating).cast("double").alias("rating"))
     ratings = apply_id_index(rated, index).select("user", "item", "rating").checkpoint(eager=True)
     return TrainedModel(fit_als(ratings, params), index, params)
 

@@ -59,3 +59,8 @@ def test_bundle_with_mismatched_parts_is_rejected(spark, scratch):
     als.save_bundle(spark, path, smaller)
     with pytest.raises(als.BundleMismatch):
         als.load_bundle(spark, path)
+
+
+def test_factors_are_not_sent_to_more_blocks_as_ratings_grow():
+    assert als.auto_blocks(400_000) == (2, 2)
+    assert als.auto_blocks(7_000_000) == als.auto_blocks(70_000_000) == (12, 4)
