@@ -11,6 +11,10 @@ from encore.sources.tables import VersionedTable
 
 PAIR = ["user_id", "track_id"]
 
+#: Totals have a state entry for each pair of ids, too many for the heap, where Spark keeps state by default.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def play_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving play files under ``source`` (a folder or a glob) with the declared schema."""
@@ -175,8 +179,8 @@ def start_totals(
 ) -> StreamGroup:
     """Running totals per (user, track) pair, per user or per track.
 
-    The running state lives in Spark's state store (checkpointed with the
-    query): a stateful aggregation keeps rows and plays per key and emits,
+    The running state lives in Spark's RocksDB state store, on disk (checkpointed
+    with the query; one that was begun with another store goes on with that): a stateful aggregation keeps rows and plays per key and emits,
     each micro-batch, the current totals of the keys it touched.  For
     per-user and per-track totals a second query keeps the distinct
     (user, track) pairs seen (streaming de-duplication, exact) and emits each
@@ -210,10 +214,15 @@ def start_totals(
         queries.append(
             firsts.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/distinct").foreachBatch(count_new)
         )
+    before = spark.conf.get(STATE_STORE, None)
     started = []
-    for writer in queries:
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        started.append(writer.start())
+    try:
+        spark.conf.set(STATE_STORE, ROCKS_DB)
+        for writer in queries:
+            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+            started.append(writer.start())
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
     return StreamGroup(started)
 
 
