@@ -119,8 +119,8 @@ class Catalogue:
     def score(self, query: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the cells' items and their inner products, summed in the same order for each item."""
         vectors = self.vectors[cells]
-        scores = vectors[:, 0] * query[0]
-        for part in range(1, len(query)):
+        scores = np.zeros((len(cells), CELL_ITEMS))
+        for part in range(len(query)):
             scores += vectors[:, part] * query[part]
         rows, scores = self.rows[cells].ravel(), scores.ravel()
         return (rows[rows >= 0], scores[rows >= 0]) if cells.max() == len(self.rows) - 1 else (rows, scores)

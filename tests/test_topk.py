@@ -111,3 +111,10 @@ def test_near_cells_give_the_exact_list_for_few_scores(metric):
 def test_the_catalogue_is_not_read_once_more_for_each_few_queries():
     few, many = (query_groups(n, 600_000, n * 500, 12) for n in (20_000, 200_000))
     assert few == many == 12
+
+
+def test_a_score_of_zero_has_no_sign():
+    catalogue = Catalogue(pa.array(["a", "b"]), np.array([[0.0, 0.0], [1.0, 0.0]]), "dot")
+    query = np.array([-1.0, -1.0])
+    _, scores, _, _ = catalogue.best(query, catalogue.bounds(query[None])[0], 2)
+    assert [str(x) for x in scores.tolist()] == ["0.0", "-1.0"]
