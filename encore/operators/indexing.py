@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.lookup import as_lookup
 from encore.operators.numbering import TooManyRows, number_rows
 
 MAX_INDEX = 2**31 - 1  # ALS ids are 32-bit integers
@@ -122,7 +123,7 @@ def apply_id_index(
     users = index.users.select(F.col("label").alias(user_col), F.col("idx").alias(user_out))
     items = index.items.select(F.col("label").alias(item_col), F.col("idx").alias(item_out))
     cols = plays.columns
-    return plays.join(users, user_col, "inner").join(items, item_col, "inner").select(*cols, user_out, item_out)
+    return plays.join(as_lookup(users), user_col, "inner").join(as_lookup(items), item_col, "inner").select(*cols, user_out, item_out)
 
 
 def encode_ids(plays: DataFrame, user_col: str = "user_id", item_col: str = "track_id") -> tuple[DataFrame, IdIndex]:

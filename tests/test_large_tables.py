@@ -31,3 +31,12 @@ def test_users_are_selected_without_sorting_plays(spark, large_lookups):
         plays = select(train, users)
         assert "ShuffledHashJoin" in plan_of(plays) and "Sort" not in plan_of(plays).replace("SortAggregate", "")
         assert plays.count() == rows
+
+
+def test_ids_are_encoded_without_sorting_plays(spark, large_lookups):
+    train, _, _ = frames(spark)
+    users = spark.createDataFrame([("ua", 0), ("ub", 1)], "label string, idx int")
+    items = spark.createDataFrame([("t2", 0), ("t3", 1)], "label string, idx int")
+    encoded = apply_id_index(train, IdIndex(users, items))
+    assert plan_of(encoded).count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan_of(encoded)
+    assert sorted(tuple(r) for r in encoded.select("user", "item", "count").collect()) == [(0, 0, 1), (1, 0, 3), (1, 1, 2)]
