@@ -40,3 +40,14 @@ def test_ids_are_encoded_without_sorting_plays(spark, large_lookups):
     encoded = apply_id_index(train, IdIndex(users, items))
     assert plan_of(encoded).count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan_of(encoded)
     assert sorted(tuple(r) for r in encoded.select("user", "item", "count").collect()) == [(0, 0, 1), (1, 0, 3), (1, 1, 2)]
+
+
+def test_summary_deals_plays_out_once(spark, scratch):
+    summary = profiles.interaction_summary(spark, write_root(spark, scratch))
+    # One user's plays may go to several tasks.
+    assert "_part" in plan_of(summary)
+    train = summary.where("split = 'train'").first().asDict()
+    assert train == {
+        "split": "train", "rows": 11, "users": 5, "tracks": 4, "null_user": 1, "null_track": 1, "null_count": 0, "nonpositive": 0,
+        "duplicate_rows": 0, "repeated_keys": 0, "plays": 29, "max_user_rows": 3,
+    }
