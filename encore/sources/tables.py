@@ -15,15 +15,20 @@ disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Parts of a partitioned table that a task writes side by side; with more of them it sorts its rows.
+MOST_OPEN_FILES = 16
+
 _LOG_SCHEMA = "version long, folder string, committed_at string, note string"
 
 
@@ -45,6 +50,18 @@ def create_file(spark: SparkSession, path: str, text: str) -> None:
     stream.close()
 
 
+@contextlib.contextmanager
+def _open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let tasks write up to ``most`` parts of a table at once, so that they need not sort their rows by part."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max(most, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path``."""
     try:
@@ -141,7 +158,8 @@ class VersionedTable:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.folder_path(folder))
+        with _open_files(self.spark, MOST_OPEN_FILES):
+            writer.parquet(self.folder_path(folder))
         if version is None:
             self.record_next(folder, note)
         else:

@@ -42,6 +42,19 @@ def test_ids_are_encoded_without_sorting_plays(spark, large_lookups):
     assert sorted(tuple(r) for r in encoded.select("user", "item", "count").collect()) == [(0, 0, 1), (1, 0, 3), (1, 1, 2)]
 
 
+def test_partitioned_tables_are_written_without_sorting(spark, scratch):
+    df = spark.range(1000).selectExpr("id", "case when id % 2 = 0 then 'a' else 'b' end as part").coalesce(1)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    table = VersionedTable(spark, f"{scratch}/table")
+    table.commit(df, partition_by=["part"])
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    written = [plan for plan in plans if f"{scratch}/table" in plan and "WriteFiles" in plan]
+    assert len(written) == 1 and "Sort" not in written[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert {(r["part"], r["count"]) for r in table.read().groupBy("part").count().collect()} == {("a", 500), ("b", 500)}
+
+
 def test_summary_deals_plays_out_once(spark, scratch):
     summary = profiles.interaction_summary(spark, write_root(spark, scratch))
     # One user's plays may go to several tasks.
