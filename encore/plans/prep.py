@@ -69,22 +69,25 @@ def upsert_play_counts(spark: SparkSession, root: str, table_path_: str | None =
     The table lives at ``table_path_`` (created from the training plays when it does
     not exist yet).  Pairs of the batch take its count (source 'batch'), the others
     keep theirs (source 'target').  Batch pairs whose counts are all null are ignored.
-    One join of table and batch makes the table's next version, so applying the same
-    batch again changes nothing.
+    Table and batch are added up by pair in one pass, which makes the table's next
+    version, so applying the same batch again changes nothing.
     """
     table = VersionedTable(spark, table_path_ or fresh_path(spark, "play_counts"))
     version = table.next_version()
-    target = table.read() if table.exists() else _counts(spark, root, "train", "target")
-    batch = _counts(spark, root, "test", "batch").where(F.col("count").isNotNull())
-    both = target.join(batch.select(*agg.PAIR, F.struct("count", "source").alias("new")), agg.PAIR, "full")
-    table.commit(both.select(*agg.PAIR, F.coalesce("new", F.struct("count", "source")).alias("now")).select(*agg.PAIR, "now.*"), version=version)
+    if table.exists():
+        old = table.read().withColumn("_batch", F.col("source") == "batch")
+    else:
+        old = agg.with_ids(read_split(spark, root, "train")).withColumn("_batch", F.lit(False))
+    new = agg.with_ids(read_split(spark, root, "test")).where(F.col("count").isNotNull())
+    none = F.lit(None).cast("long")
+    both = old.select(*agg.PAIR, "count", none.alias("_new"), "_batch").unionByName(
+        new.select(*agg.PAIR, none.alias("count"), F.col("count").alias("_new"), F.lit(True).alias("_batch"))
+    )
+    now = both.groupBy(*agg.PAIR).agg(F.coalesce(F.sum("_new"), F.sum("count")).alias("count"), F.max("_batch").alias("_batch"))
+    table.commit(now.select(*agg.PAIR, "count", F.when(F.col("_batch"), "batch").otherwise("target").alias("source")), version=version)
     return table.read()
 
 
-def _counts(spark: SparkSession, root: str, split: str, source: str) -> DataFrame:
-    return agg.collapse_pairs(read_split(spark, root, split)).select(*agg.PAIR, "count", F.lit(source).alias("source"))
-
-
 UPSERT_PLAY_COUNTS_SQL = """
 WITH target AS (
   SELECT user_id, track_id, sum(count)::BIGINT AS count FROM cf_train

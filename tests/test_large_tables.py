@@ -55,6 +55,16 @@ def test_partitioned_tables_are_written_without_sorting(spark, scratch):
     assert {(r["part"], r["count"]) for r in table.read().groupBy("part").count().collect()} == {("a", 500), ("b", 500)}
 
 
+def test_play_counts_are_updated_in_one_pass(spark, scratch, monkeypatch):
+    root, plans = write_root(spark, scratch), []
+    commit = VersionedTable.commit
+    monkeypatch.setattr(VersionedTable, "commit", lambda self, df, *a, **b: plans.append(plan_of(df)) or commit(self, df, *a, **b))
+    first = {tuple(r) for r in prep.upsert_play_counts(spark, root, f"{scratch}/counts").collect()}
+    again = {tuple(r) for r in prep.upsert_play_counts(spark, root, f"{scratch}/counts").collect()}
+    assert first == again and ("uc", "t3", 2, "batch") in first and ("uc", "t1", 1, "target") in first and len(first) == 12
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
 def test_summary_deals_plays_out_once(spark, scratch):
     summary = profiles.interaction_summary(spark, write_root(spark, scratch))
     # One user's plays may go to several tasks.
