@@ -259,7 +259,7 @@ def ingest_interactions(spark: SparkSession, root: str, out: str | None = None)
         check_schema(spark.read.parquet(path).schema, PLAY_SCHEMA, exact=True, where=path)
         frames.append(spark.read.schema(PLAY_SCHEMA).parquet(path).withColumn("split", F.lit(split)))
     rows = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    checked = validate_plays(rows).checkpoint(eager=True)
+    checked = validate_plays(rows)
     base = out or fresh_path(spark, "ingested")
     clean = VersionedTable(spark, f"{base}/clean")
     quarantine = VersionedTable(spark, f"{base}/quarantine")
