@@ -24,11 +24,15 @@ def collapse_pairs(plays: DataFrame) -> DataFrame:
 
 
 def merge_splits(named: dict[str, DataFrame]) -> DataFrame:
-    """One row per pair over several named splits: summed count and sorted split names."""
-    bag = None
-    for name, df in named.items():
-        part = with_ids(df).select(*PAIR, "count", F.lit(name).alias("split"))
+    """One row per pair over several named splits: summed count and sorted split names.
+
+    A bit stands for each split until pairs are merged: numbers are added up in place,
+    while sets of names would have to be sorted by pair first.
+    """
+    names, bag = sorted(named), None
+    for place, name in enumerate(names):
+        part = with_ids(named[name]).select(*PAIR, "count", F.lit(1 << place).cast("long").alias("split"))
         bag = part if bag is None else bag.unionByName(part)
-    return bag.groupBy(*PAIR).agg(
-        F.sum("count").alias("count"), F.array_sort(F.collect_set("split")).alias("splits")
-    )
+    merged = bag.groupBy(*PAIR).agg(F.sum("count").alias("count"), F.bit_or("split").alias("_in"))
+    held = [F.when(F.col("_in").bitwiseAND(F.lit(1 << place)) != 0, F.lit(name)) for place, name in enumerate(names)]
+    return merged.select(*PAIR, "count", F.array_compact(F.array(*held)).alias("splits"))

@@ -42,6 +42,14 @@ def test_ids_are_encoded_without_sorting_plays(spark, large_lookups):
     assert sorted(tuple(r) for r in encoded.select("user", "item", "count").collect()) == [(0, 0, 1), (1, 0, 3), (1, 1, 2)]
 
 
+def test_splits_are_merged_by_plain_hashing(spark):
+    train, validation, test = frames(spark)
+    merged = aggregates.merge_splits({"train": train, "validation": validation, "test": test})
+    assert "ObjectHashAggregate" not in plan_of(merged)
+    found = {(r["user_id"], r["track_id"]): (r["count"], r["splits"]) for r in merged.collect()}
+    assert found["ua", "t3"] == (4, ["validation"]) and found["uc", "t1"] == (1, ["train"]) and len(found) == 17
+
+
 def test_partitioned_tables_are_written_without_sorting(spark, scratch):
     df = spark.range(1000).selectExpr("id", "case when id % 2 = 0 then 'a' else 'b' end as part").coalesce(1)
     before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
