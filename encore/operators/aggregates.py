@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAIR = ["user_id", "track_id"]
+#: Parts into which the plays of one id are dealt, so that a heavy user or a hit fills no task.
+PARTS_OF_ID = 8
 
 
 def with_ids(plays: DataFrame) -> DataFrame:
     return plays.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
 
 
+def total_pairs(plays: DataFrame, one: str, other: str, *totals: Column) -> DataFrame:
+    """``(one, other, *totals)``: a row per pair of two id columns, null ids included.
+
+    Most pairs occur once, so adding them up in each task before the shuffle would hold
+    nearly all plays in memory and save little.  The plays are dealt out first instead, by
+    ``one`` and a part of the values of ``other``; each task then has whole pairs.
+    """
+    part = F.pmod(F.xxhash64(other), F.lit(PARTS_OF_ID))
+    dealt = plays.withColumn("_part", part).repartition(one, "_part")
+    return dealt.groupBy(one, "_part", other).agg(*totals).drop("_part")
+
+
 def collapse_pairs(plays: DataFrame) -> DataFrame:
     """One row per (user_id, track_id): summed non-null counts (null if none) and row count.
 
-    Rows with a null id drop.  The aggregation is partial per task before the
-    shuffle, so accounts that repeat one pair many times cost little.
+    Rows with a null id drop.
     """
-    return with_ids(plays).groupBy(*PAIR).agg(
-        F.sum("count").alias("count"), F.count(F.lit(1)).alias("rows")
-    )
+    return total_pairs(with_ids(plays), *PAIR, F.sum("count").alias("count"), F.count(F.lit(1)).alias("rows"))
 
 
 def merge_splits(named: dict[str, DataFrame]) -> DataFrame:

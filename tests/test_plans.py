@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from encore.plans import evaluation, prep, profiles, recommend
 
@@ -29,3 +30,12 @@ def test_top_k_and_metrics_never_form_pairs(spark, small_root):
 def test_rankings_avoid_single_partition_windows(spark, small_root):
     plan = plan_of(profiles.track_popularity(spark, small_root))
     assert "SinglePartition" not in plan
+
+
+def dealt_by(df) -> list[str]:
+    """The first id column of each step that deals rows out before anything is added up."""
+    return re.findall(r"hashpartitioning\((\w+)#\d+, _part#\d+L?, \d+\), REPARTITION_BY_COL", plan_of(df))
+
+
+def test_pairs_are_dealt_out_before_they_are_merged(spark, small_root):
+    assert dealt_by(prep.dedupe_interactions(spark, small_root)) == ["user_id"]
