@@ -39,3 +39,7 @@ def dealt_by(df) -> list[str]:
 
 def test_pairs_are_dealt_out_before_they_are_merged(spark, small_root):
     assert dealt_by(prep.dedupe_interactions(spark, small_root)) == ["user_id"]
+
+
+def test_histories_are_dealt_out_before_they_are_added_up(spark, small_root):
+    assert dealt_by(profiles.user_history_stats(spark, small_root)) == ["user_id"]
