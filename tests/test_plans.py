@@ -5,6 +5,7 @@ import io
 import re
 
 from encore.plans import evaluation, prep, profiles, recommend
+from encore.sources.plays import read_split
 
 
 def plan_of(df) -> str:
@@ -43,3 +44,8 @@ def test_pairs_are_dealt_out_before_they_are_merged(spark, small_root):
 
 def test_histories_are_dealt_out_before_they_are_added_up(spark, small_root):
     assert dealt_by(profiles.user_history_stats(spark, small_root)) == ["user_id"]
+
+
+def test_listeners_are_dealt_out_before_they_are_counted(spark, small_root):
+    counts = profiles.track_listener_counts(read_split(spark, small_root, "train"))
+    assert dealt_by(counts) == ["track_id"]
