@@ -49,3 +49,8 @@ def test_histories_are_dealt_out_before_they_are_added_up(spark, small_root):
 def test_listeners_are_dealt_out_before_they_are_counted(spark, small_root):
     counts = profiles.track_listener_counts(read_split(spark, small_root, "train"))
     assert dealt_by(counts) == ["track_id"]
+
+
+def test_popular_list_needs_no_second_pass_over_pairs(spark, small_root):
+    popular = evaluation.popular_list(read_split(spark, small_root, "train"), 500)
+    assert dealt_by(popular) == ["track_id"]
