@@ -23,6 +23,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.aggregates import total_pairs
 from encore.operators.indexing import IdIndex, apply_id_index, fit_index
 from encore.sources.tables import VersionedTable, VersionTaken
 
@@ -110,22 +111,27 @@ class TrainedModel:
         return users.unionByName(items)
 
 
+def numbered_ratings(plays: DataFrame, index: IdIndex, rating: str = "count") -> DataFrame:
+    """``(user, item, rating)``: summed non-null ratings per pair of known ids.
+
+    The plays are numbered first and then summed, since pairs of numbers are far smaller
+    to move and to hold than pairs of strings.
+    """
+    known = plays.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col(rating).isNotNull())
+    numbered = apply_id_index(known.select("user_id", "track_id", rating), index).select("user", "item", rating)
+    return total_pairs(numbered, "user", "item", F.sum(rating).cast("double").alias("rating"))
+
+
 def train(
     plays: DataFrame, params: AlsParams = AlsParams(), *, index: IdIndex | None = None, rating: str = "count"
 ) -> TrainedModel:
     """Fit dictionaries on all of ``plays`` (unless given) and train on rows with a rating.
 
-    The plays are counted per id for the dictionaries and summed per raw (user_id,
-    track_id) pair for the ratings -- partially inside each task, so an account that
-    logs one row per play shrinks to its distinct pairs before anything is shuffled.
-    Only the numbered ratings are checkpointed, not the far larger pairs of strings:
-    that fixes their partitioning (and so the factors) and cuts the lineage ALS
-    iterates over.
+    Only the numbered ratings are checkpointed: that fixes their partitioning (and so
+    the factors) and cuts the lineage ALS iterates over.
     """
     index = index or fit_index(plays)
-    known = plays.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col(rating).isNotNull())
-    rated = known.groupBy("user_id", "track_id").agg(F.sum(rating).cast("double").alias("rating"))
-    ratings = apply_id_index(rated, index).select("user", "item", "rating").checkpoint(eager=True)
+    ratings = numbered_ratings(plays, index, rating).checkpoint(eager=True)
     return TrainedModel(fit_als(ratings, params), index, params)
 
 

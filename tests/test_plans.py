@@ -4,6 +4,8 @@ import contextlib
 import io
 import re
 
+from encore.operators.indexing import fit_index
+from encore.operators.model import numbered_ratings
 from encore.plans import evaluation, prep, profiles, recommend
 from encore.sources.plays import read_split
 
@@ -54,3 +56,8 @@ def test_listeners_are_dealt_out_before_they_are_counted(spark, small_root):
 def test_popular_list_needs_no_second_pass_over_pairs(spark, small_root):
     popular = evaluation.popular_list(read_split(spark, small_root, "train"), 500)
     assert dealt_by(popular) == ["track_id"]
+
+
+def test_training_sums_numbers_not_strings(spark, small_root):
+    plays = read_split(spark, small_root, "train")
+    assert dealt_by(numbered_ratings(plays, fit_index(plays))) == ["user"]
