@@ -6,7 +6,7 @@ import re
 
 from encore.operators.indexing import fit_index
 from encore.operators.model import numbered_ratings
-from encore.plans import evaluation, prep, profiles, recommend
+from encore.plans import coldstart, evaluation, prep, profiles, recommend
 from encore.sources.plays import read_split
 
 
@@ -61,3 +61,8 @@ def test_popular_list_needs_no_second_pass_over_pairs(spark, small_root):
 def test_training_sums_numbers_not_strings(spark, small_root):
     plays = read_split(spark, small_root, "train")
     assert dealt_by(numbered_ratings(plays, fit_index(plays))) == ["user"]
+
+
+def test_cold_tracks_are_flagged_without_a_copy_of_the_plays(spark, small_root):
+    flagged = coldstart.cold_start_model(spark, small_root).flagged
+    assert "Scan parquet" in plan_of(flagged)
