@@ -6,7 +6,7 @@ import re
 
 from encore.operators.indexing import fit_index
 from encore.operators.model import numbered_ratings
-from encore.plans import coldstart, evaluation, prep, profiles, recommend
+from encore.plans import coldstart, evaluation, prep, profiles, recommend, training
 from encore.sources.plays import read_split
 
 
@@ -66,3 +66,8 @@ def test_training_sums_numbers_not_strings(spark, small_root):
 def test_cold_tracks_are_flagged_without_a_copy_of_the_plays(spark, small_root):
     flagged = coldstart.cold_start_model(spark, small_root).flagged
     assert "Scan parquet" in plan_of(flagged)
+
+
+def test_training_sets_are_read_from_the_files_where_no_join_picks_them(spark, small_root):
+    sets = training.training_sets(*training.splits(spark, small_root))
+    assert ["Scan parquet" in plan_of(sets[name]) for name in ("full", "downsampled", "sampled")] == [True, False, True]
