@@ -4,9 +4,10 @@ import contextlib
 import io
 import re
 
+from encore.operators import lookup
 from encore.operators.indexing import fit_index
 from encore.operators.model import numbered_ratings
-from encore.plans import coldstart, evaluation, prep, profiles, recommend, training
+from encore.plans import coldstart, evaluation, prep, profiles, recommend, saved_model, training
 from encore.sources.plays import read_split
 
 
@@ -71,3 +72,16 @@ def test_cold_tracks_are_flagged_without_a_copy_of_the_plays(spark, small_root):
 def test_training_sets_are_read_from_the_files_where_no_join_picks_them(spark, small_root):
     sets = training.training_sets(*training.splits(spark, small_root))
     assert ["Scan parquet" in plan_of(sets[name]) for name in ("full", "downsampled", "sampled")] == [True, False, True]
+
+
+def test_plays_of_a_saved_model_are_looked_up_not_sorted(spark, small_root, scratch, monkeypatch):
+    monkeypatch.setattr(lookup, "FEW", 0)
+    plans, fold_in = [], saved_model.fold_in
+
+    def noted(plays, *args, **settings):
+        plans.append(plan_of(plays))
+        return fold_in(plays, *args, **settings)
+
+    monkeypatch.setattr(saved_model, "fold_in", noted)
+    saved_model.update_saved_model(spark, small_root, out=f"{scratch}/updated")
+    assert ["ShuffledHashJoin LeftSemi" in plans[0], "ShuffledHashJoin LeftAnti" in plans[1]] == [True, True]
