@@ -85,3 +85,8 @@ def test_plays_of_a_saved_model_are_looked_up_not_sorted(spark, small_root, scra
     monkeypatch.setattr(saved_model, "fold_in", noted)
     saved_model.update_saved_model(spark, small_root, out=f"{scratch}/updated")
     assert ["ShuffledHashJoin LeftSemi" in plans[0], "ShuffledHashJoin LeftAnti" in plans[1]] == [True, True]
+
+
+def test_users_to_keep_are_looked_up_not_sorted(spark, small_root, monkeypatch):
+    monkeypatch.setattr(lookup, "FEW", 0)
+    assert "ShuffledHashJoin LeftSemi" in plan_of(prep.keep_eval_users(spark, small_root))
