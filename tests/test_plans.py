@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from encore.operators import lookup
+from encore.operators import lookup, sampling
 from encore.operators.indexing import fit_index
 from encore.operators.model import numbered_ratings
 from encore.plans import coldstart, evaluation, prep, profiles, recommend, saved_model, training
@@ -90,3 +90,9 @@ def test_plays_of_a_saved_model_are_looked_up_not_sorted(spark, small_root, scra
 def test_users_to_keep_are_looked_up_not_sorted(spark, small_root, monkeypatch):
     monkeypatch.setattr(lookup, "FEW", 0)
     assert "ShuffledHashJoin LeftSemi" in plan_of(prep.keep_eval_users(spark, small_root))
+
+
+def test_downsampling_looks_users_up_instead_of_sorting_plays(spark, small_root, monkeypatch):
+    monkeypatch.setattr(lookup, "FEW", 0)
+    plan = plan_of(sampling.downsample(*training.splits(spark, small_root)))
+    assert ["ShuffledHashJoin LeftSemi" in plan, "ShuffledHashJoin LeftAnti" in plan, "SortMergeJoin" in plan] == [True, True, False]
